@@ -68,7 +68,8 @@ def normalize(value):
     if isinstance(value, dict):
         return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
     if isinstance(value, float):
-        return round(value, 6)
+        # Nudge exact halves so two sums that differ only in the last bits round alike.
+        return round(value + abs(value) * 1e-11 + 1e-13, 6)
     if isinstance(value, decimal.Decimal):
         return value.normalize() if value == value else value
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
