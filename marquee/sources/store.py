@@ -152,3 +152,19 @@ class VersionedTable:
                 out = df.repartitionByRange(n, sort_by).sortWithinPartitions(sort_by)
             out.write.mode("errorifexists").parquet(self.version_path(v))
             return v
+
+
+def upsert_by_key(table: VersionedTable, rows: DataFrame, keys: list[str], schema: T.StructType) -> int:
+    """Write a new version holding ``rows`` plus every stored row whose key they do not carry.
+
+    Replaying the same rows gives the same table, which makes it a safe sink for
+    micro-batches that may run again after a restart.
+    """
+    current = table.read(schema).select(*schema.fieldNames())
+    kept = current.join(rows.select(*keys).distinct(), keys, "left_anti")
+    return table.write(kept.unionByName(rows.select(*schema.fieldNames())))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the session's file system."""
+    return _Fs(spark, path).exists()
