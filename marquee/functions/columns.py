@@ -68,6 +68,21 @@ def exact_mean_5(value: str | Column) -> Column:
     return F.avg(col_of(value).cast("decimal(10,1)")).cast("decimal(14,5)")
 
 
+def weighted_mean_5(value: str | Column, weight: str | Column) -> Column:
+    """Aggregate: mean of a decimal(10,1) column where each row stands for ``weight`` rows.
+
+    Computed exactly as ``avg`` computes it over the expanded rows (a decimal(20,1)
+    sum divided by a decimal(20,0) count, then rounded half up to 5 places), so
+    pre-aggregated counts give the same decimal(14,5) result as the raw rows.
+    Null values are left out; null if no value remains.
+    """
+    v = col_of(value).cast("decimal(10,1)")
+    w = F.when(v.isNotNull(), col_of(weight))
+    total = F.sum(v * w).cast("decimal(20,1)")
+    count = F.sum(w)
+    return F.when(count > 0, (total / count.cast("decimal(20,0)")).cast("decimal(14,5)"))
+
+
 def round_mean_2(mean5: str | Column) -> Column:
     """A 5-place mean rounded half up to 2 places (6.00500 -> 6.01)."""
     return col_of(mean5).cast("decimal(10,2)")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import REPORT_YEAR, actor_age, birth_decade, exact_mean_5, round_mean_2
+from marquee.functions.columns import REPORT_YEAR, actor_age, birth_decade, round_mean_2, weighted_mean_5
 from marquee.functions.ranking import collect_in_rank_order, top_k_per_group
 from marquee.operators.credits import (
     costar_pairs,
@@ -33,18 +33,32 @@ from marquee.operators.credits import (
     rated_credit_rows,
     rated_credits,
 )
+from marquee.session import checkpoint_dir
 from marquee.tables import PAGE_COLUMNS, Tables
 
 
-def actor_base(rated: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    """Per eligible actor with a rated credit: age, decade, active span, count and mean.
+def rating_summary(rated: DataFrame) -> DataFrame:
+    """Rated credits folded to one row per (actor, rating).
 
-    ``rated`` is the output of :func:`rated_credit_rows`.
+    Columns: nconst, name, birthYear, deathYear, rating, n (credit rows),
+    min_year, max_year and best (the (tconst, title) with the smallest tconst).
+    Career figures, hits and peer means all follow from this table, and a
+    prolific actor has at most one row per distinct rating.
     """
-    agg = rated.groupBy("nconst", "name", "birthYear", "deathYear").agg(
-        (F.max("startYear").cast("int") - F.min("startYear").cast("int")).cast("smallint").alias("active_years"),
-        F.count(F.lit(1)).alias("titles"),
-        exact_mean_5("rating").alias("_mean5"),
+    return rated.groupBy("nconst", "name", "birthYear", "deathYear", "rating").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("startYear").alias("min_year"),
+        F.max("startYear").alias("max_year"),
+        F.min(F.struct("tconst", "title")).alias("best"),
+    )
+
+
+def base_from_summary(summary: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Career figures per actor from :func:`rating_summary` rows."""
+    agg = summary.groupBy("nconst", "name", "birthYear", "deathYear").agg(
+        (F.max("max_year").cast("int") - F.min("min_year").cast("int")).cast("smallint").alias("active_years"),
+        F.sum("n").cast("bigint").alias("titles"),
+        weighted_mean_5("rating", "n").alias("_mean5"),
     )
     return agg.select(
         "nconst",
@@ -57,6 +71,14 @@ def actor_base(rated: DataFrame, as_of_year: int | None = None) -> DataFrame:
     )
 
 
+def actor_base(rated: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Per eligible actor with a rated credit: age, decade, active span, count and mean.
+
+    ``rated`` is the output of :func:`rated_credit_rows`.
+    """
+    return base_from_summary(rating_summary(rated), as_of_year)
+
+
 def actor_friends(people: DataFrame, principals: DataFrame) -> DataFrame:
     """Per eligible actor, the sorted distinct names of people who acted with them.
 
@@ -75,51 +97,65 @@ def actor_friends(people: DataFrame, principals: DataFrame) -> DataFrame:
     return names.groupBy("nconst").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
 
 
+def hits_from_summary(summary: DataFrame, k: int = 10) -> DataFrame:
+    """Per actor, one title per distinct rating for the ``k`` best ratings, best first."""
+    cand = summary.where(F.col("rating").isNotNull()).select(
+        "nconst", "rating", F.col("best.tconst").alias("tconst"), F.col("best.title").alias("title")
+    )
+    best = top_k_per_group(cand, ["nconst"], [F.desc("rating"), F.asc("tconst")], k)
+    return collect_in_rank_order(best, ["nconst"], "rank", "title", "hits")
+
+
 def actor_hits(rated: DataFrame, k: int = 10, ties: str = "collapse") -> DataFrame:
     """Per eligible actor, up to ``k`` title names, best rating first.
 
     ``ties="collapse"``: one title per distinct rating (the smallest tconst).
     ``ties="keep"``: distinct titles ordered by rating, then tconst.
     """
-    usable = rated.where(F.col("rating").isNotNull())
     if ties == "collapse":
-        per_rating = usable.groupBy("nconst", "rating").agg(F.min(F.struct("tconst", "title")).alias("_best"))
-        cand = per_rating.select("nconst", "rating", F.col("_best.tconst").alias("tconst"), F.col("_best.title").alias("title"))
-    elif ties == "keep":
-        cand = usable.select("nconst", "tconst", "rating", "title").distinct()
-    else:
+        return hits_from_summary(rating_summary(rated), k)
+    if ties != "keep":
         raise ValueError(f"ties must be 'collapse' or 'keep', not {ties!r}")
+    cand = rated.where(F.col("rating").isNotNull()).select("nconst", "tconst", "rating", "title").distinct()
     best = top_k_per_group(cand, ["nconst"], [F.desc("rating"), F.asc("tconst")], k)
     return collect_in_rank_order(best, ["nconst"], "rank", "title", "hits")
 
 
-def peer_mean_rating(rated: DataFrame) -> DataFrame:
-    """Mean rating per (birthYear, name) over rated credits, namesakes merged."""
-    usable = rated.where(F.col("rating").isNotNull() & F.col("name").isNotNull())
-    agg = usable.groupBy("birthYear", "name").agg(
-        F.count(F.lit(1)).alias("credits"), exact_mean_5("rating").alias("mean_rating")
-    )
-    return agg.select(birth_decade("birthYear").alias("decade"), "birthYear", "name", "credits", "mean_rating")
-
-
-def generation_top(rated: DataFrame, k: int = 10, ties: str = "collapse", identity: str = "name") -> DataFrame:
-    """Per birth decade, up to ``k`` peer names with the best mean rating.
+def peers_from_summary(summary: DataFrame, identity: str = "name") -> DataFrame:
+    """Peer mean ratings from :func:`rating_summary` rows.
 
-    ``identity="name"`` groups peers by (birthYear, name); ``identity="id"`` by nconst
-    and adds an ``ids`` column. ``ties="collapse"`` keeps one name per distinct mean
-    (the smallest); ``ties="keep"`` ranks peers by mean, then name or id.
+    ``identity="name"``: one row per (birthYear, name), null names left out.
+    ``identity="id"``: one row per actor. Columns: decade, birthYear, name, _key
+    (the name or the id), credits, mean_rating.
     """
-    usable = rated.where(F.col("rating").isNotNull())
+    usable = summary.where(F.col("rating").isNotNull())
     if identity == "name":
-        peers = peer_mean_rating(rated).select("decade", "name", F.col("name").alias("_key"), "mean_rating")
+        keys = ["birthYear", "name"]
+        usable = usable.where(F.col("name").isNotNull())
     elif identity == "id":
-        peers = (
-            usable.groupBy("nconst", "name", "birthYear")
-            .agg(exact_mean_5("rating").alias("mean_rating"))
-            .select(birth_decade("birthYear").alias("decade"), "name", F.col("nconst").alias("_key"), "mean_rating")
-        )
+        keys = ["nconst", "name", "birthYear"]
     else:
         raise ValueError(f"identity must be 'name' or 'id', not {identity!r}")
+    agg = usable.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("credits"), weighted_mean_5("rating", "n").alias("mean_rating")
+    )
+    key = F.col("name") if identity == "name" else F.col("nconst")
+    return agg.select(
+        birth_decade("birthYear").alias("decade"), "birthYear", "name", key.alias("_key"), "credits", "mean_rating"
+    )
+
+
+def peer_mean_rating(rated: DataFrame) -> DataFrame:
+    """Mean rating per (birthYear, name) over rated credits, namesakes merged."""
+    return peers_from_summary(rating_summary(rated)).select("decade", "birthYear", "name", "credits", "mean_rating")
+
+
+def generation_from_peers(peers: DataFrame, k: int = 10, ties: str = "collapse", with_ids: bool = False) -> DataFrame:
+    """Per decade, up to ``k`` peer names by mean rating, best first.
+
+    ``ties="collapse"`` keeps one name per distinct mean (the smallest key);
+    ``ties="keep"`` ranks peers by mean, then key. ``with_ids`` adds the keys.
+    """
     if ties == "collapse":
         per_mean = peers.groupBy("decade", "mean_rating").agg(F.min(F.struct("_key", "name")).alias("_best"))
         peers = per_mean.select(
@@ -129,12 +165,22 @@ def generation_top(rated: DataFrame, k: int = 10, ties: str = "collapse", identi
         raise ValueError(f"ties must be 'collapse' or 'keep', not {ties!r}")
     best = top_k_per_group(peers, ["decade"], [F.desc("mean_rating"), F.asc("_key")], k)
     out = collect_in_rank_order(best, ["decade"], "rank", "name", "generation")
-    if identity == "id":
-        ids = collect_in_rank_order(best, ["decade"], "rank", "_key", "ids")
-        out = out.join(ids, "decade")
+    if with_ids:
+        out = out.join(collect_in_rank_order(best, ["decade"], "rank", "_key", "ids"), "decade")
     return out
 
 
+def generation_top(rated: DataFrame, k: int = 10, ties: str = "collapse", identity: str = "name") -> DataFrame:
+    """Per birth decade, up to ``k`` peer names with the best mean rating.
+
+    ``identity="name"`` groups peers by (birthYear, name); ``identity="id"`` by nconst
+    and adds an ``ids`` column. ``ties="collapse"`` keeps one name per distinct mean
+    (the smallest); ``ties="keep"`` ranks peers by mean, then name or id.
+    """
+    peers = peers_from_summary(rating_summary(rated), identity)
+    return generation_from_peers(peers, k, ties, with_ids=identity == "id")
+
+
 def actor_pages(
     people: DataFrame,
     principals: DataFrame,
@@ -145,16 +191,20 @@ def actor_pages(
 ) -> DataFrame:
     """One page per actor present in the career figures, co-stars and hits.
 
+    The credit joins behind the career figures, hits and peer lists run once:
+    their per-(actor, rating) summary is checkpointed and all three read it.
     The three parts are aggregates keyed by nconst and join on that key. The
     generation lists hold at most ``k`` names per birth decade and there are at
     most a few thousand decades in the smallint year range, so that side is
     broadcast: its size is bounded whatever the data volume.
     """
     rated = rated_credit_rows(people, principals, titles, ratings)
-    base = actor_base(rated, as_of_year)
+    checkpoint_dir(people.sparkSession)
+    summary = rating_summary(rated).checkpoint(eager=True)
+    base = base_from_summary(summary, as_of_year)
     friends = actor_friends(people, principals)
-    hits = actor_hits(rated, k)
-    generation = generation_top(rated, k)
+    hits = hits_from_summary(summary, k)
+    generation = generation_from_peers(peers_from_summary(summary), k)
     pages = base.join(friends, "nconst").join(hits, "nconst").join(F.broadcast(generation), "decade")
     return pages.select(
         "nconst",
