@@ -88,6 +88,16 @@ def round_mean_2(mean5: str | Column) -> Column:
     return col_of(mean5).cast("decimal(10,2)")
 
 
+def default_active_years(span: str | Column = "active_years") -> Column:
+    """An unknown career span shown as 0 on a page."""
+    return F.coalesce(col_of(span), F.lit(0).cast("smallint"))
+
+
+def format_line(template: str, *values: str | Column) -> Column:
+    """A labelled text line: ``template`` with ``%s`` slots filled by the values (null as 'null')."""
+    return F.format_string(template, *[text_or_null(v) for v in values])
+
+
 def list_to_slots(arr: str | Column) -> Column:
     """A ranked list as a map from its 0-based position (as text) to the item."""
     a = col_of(arr)

@@ -27,6 +27,21 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def group_argmax(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column]) -> DataFrame:
+    """The first row of each group in ``order_cols`` order (a total order breaks ties)."""
+    return top_k_per_group(df, group_cols, order_cols, 1, "_argmax_rank").drop("_argmax_rank")
+
+
+def group_mode(df: DataFrame, group_cols: Sequence[str], value: str, count_name: str = "count") -> DataFrame:
+    """The most frequent ``value`` per group with its count; ties go to the smallest value.
+
+    Counting is a partial aggregation, so a frequent value collapses map-side; only
+    the per-(group, value) counts reach the ranking step.
+    """
+    counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias(count_name))
+    return group_argmax(counts, group_cols, [F.desc(count_name), F.asc(value)])
+
+
 def collect_in_rank_order(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -23,7 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import REPORT_YEAR, actor_age, birth_decade, round_mean_2, weighted_mean_5
+from marquee.functions.columns import (
+    REPORT_YEAR,
+    actor_age,
+    birth_decade,
+    default_active_years,
+    round_mean_2,
+    weighted_mean_5,
+)
 from marquee.functions.ranking import collect_in_rank_order, top_k_per_group
 from marquee.operators.credits import (
     costar_pairs,
@@ -205,12 +212,26 @@ def actor_pages(
     friends = actor_friends(people, principals)
     hits = hits_from_summary(summary, k)
     generation = generation_from_peers(peers_from_summary(summary), k)
-    pages = base.join(friends, "nconst").join(hits, "nconst").join(F.broadcast(generation), "decade")
+    return attach_generation(join_page_parts(base, friends, hits), generation)
+
+
+def join_page_parts(base: DataFrame, friends: DataFrame, hits: DataFrame) -> DataFrame:
+    """Actors present in all three parts; all are keyed by nconst, so no part is re-shuffled."""
+    return base.join(friends, "nconst").join(hits, "nconst")
+
+
+def attach_generation(parts: DataFrame, generation: DataFrame) -> DataFrame:
+    """Each actor's page with their birth decade's peer list (which may include them).
+
+    The peer lists are at most k names per decade, and a smallint year range
+    holds a few thousand decades at most: a bounded side, broadcast.
+    """
+    pages = parts.join(F.broadcast(generation), "decade")
     return pages.select(
         "nconst",
         "name",
         "age",
-        F.coalesce(F.col("active_years"), F.lit(0).cast("smallint")).alias("active_years"),
+        default_active_years("active_years").alias("active_years"),
         "titles",
         "avg_ratings",
         "friends",

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import release_decade, text_or_null
-from marquee.functions.ranking import global_row_number, top_k_per_group
+from marquee.functions.columns import format_line, release_decade
+from marquee.functions.ranking import global_row_number, group_argmax, group_mode, top_k_per_group
 from marquee.operators.credits import acting_credits, decade_genres, rated_titles, title_genres
 from marquee.tables import Tables
 
@@ -24,16 +24,13 @@ def genre_counts(titles: DataFrame) -> DataFrame:
 
 def top_genres(titles: DataFrame) -> DataFrame:
     """The most frequent genre per release decade; ties go to the smallest genre."""
-    counts = genre_counts(titles)
-    best = top_k_per_group(counts, ["decade"], [F.desc("titles"), F.asc("genre")], 1)
-    return best.select("decade", "genre", "titles")
+    return group_mode(decade_genres(titles), ["decade"], "genre", "titles").select("decade", "genre", "titles")
 
 
 def season_hits(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """The highest-rated title of each start year; ties go to the smallest tconst."""
     rated = rated_titles(titles, ratings).where(F.col("rating").isNotNull())
-    best = top_k_per_group(rated, ["year"], [F.desc("rating"), F.asc("tconst")], 1)
-    return best.select("year", "tconst", "title", "rating")
+    return group_argmax(rated, ["year"], [F.desc("rating"), F.asc("tconst")]).select("year", "tconst", "title", "rating")
 
 
 def appearance_counts(principals: DataFrame) -> DataFrame:
@@ -93,22 +90,18 @@ def ranking_lines(titles: DataFrame, ratings: DataFrame, principals: DataFrame,
     genre_lines = genres.withColumn("position", F.row_number().over(Window.orderBy("decade"))).select(
         F.lit("top_genres").alias("section"),
         "position",
-        F.format_string("\tDecade: %s, Genre: %s", text_or_null("decade"), text_or_null("genre")).alias("line"),
+        format_line("\tDecade: %s, Genre: %s", "decade", "genre").alias("line"),
     )
     hits = season_hits(titles, ratings)
     hit_lines = hits.withColumn("position", F.row_number().over(Window.orderBy("year"))).select(
         F.lit("season_hits").alias("section"),
         "position",
-        F.format_string(
-            "\tYear: %s, Title: %s, Rating: %s", text_or_null("year"), text_or_null("title"), text_or_null("rating")
-        ).alias("line"),
+        format_line("\tYear: %s, Title: %s, Rating: %s", "year", "title", "rating").alias("line"),
     )
     actor_lines = top_actors(principals, people).select(
         F.lit("top_actors").alias("section"),
         F.col("rank").alias("position"),
-        F.format_string("\tActor: %s, Appearances: %s", text_or_null("name"), text_or_null("appearances")).alias(
-            "line"
-        ),
+        format_line("\tActor: %s, Appearances: %s", "name", "appearances").alias("line"),
     )
     return (
         genre_lines.unionByName(hit_lines)

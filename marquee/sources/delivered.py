@@ -132,6 +132,11 @@ def lines_from_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("dataset") != "")
 
 
+def read_tsv(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """Typed rows of one dataset read from the delivered text files under ``folder``."""
+    return parse_dataset(lines_from_text_folder(spark, folder), dataset)
+
+
 def line_problem(dataset: str, line: Column) -> Column:
     """The first format problem of a data line of ``dataset``, or null.
 
