@@ -41,9 +41,10 @@ def top_titles_per_genre(titles: DataFrame, ratings: DataFrame, m: int = 1000, k
     eligible = usable.where(F.col("numVotes") >= m).select("tconst", "averageRating", "numVotes")
     v = F.col("numVotes").cast("double")
     score = (v / (v + m)) * F.col("averageRating").cast("double") + (F.lit(float(m)) / (v + m)) * F.lit(c)
-    genres = titles.select("tconst", F.col("primaryTitle").alias("title"), F.explode("genres").alias("genre")).where(
-        F.col("genre").isNotNull()
-    )
+    # A genre listed twice on one title still gives that title one place in the genre.
+    genres = titles.select(
+        "tconst", F.col("primaryTitle").alias("title"), F.explode(F.array_distinct("genres")).alias("genre")
+    ).where(F.col("genre").isNotNull())
     scored = genres.join(eligible, "tconst").select("genre", "tconst", "title", score.alias("score"))
     best = top_k_per_group(scored, ["genre"], [F.desc("score"), F.asc("tconst")], k)
     return best.select("genre", F.col("rank").cast("int").alias("rank"), "tconst", "title", "score")
@@ -241,7 +242,7 @@ WITH c AS (
   SELECT g.genre, t.tconst, t.primaryTitle AS title,
          (r.numVotes / (r.numVotes + 1000.0)) * CAST(r.averageRating AS DOUBLE)
          + (1000.0 / (r.numVotes + 1000.0)) * c.c AS score
-  FROM (SELECT tconst, primaryTitle, unnest(genres) AS genre FROM title_basics) g
+  FROM (SELECT tconst, primaryTitle, unnest(list_distinct(genres)) AS genre FROM title_basics) g
   JOIN title_basics t ON t.tconst = g.tconst
   JOIN title_ratings r ON r.tconst = g.tconst, c
   WHERE g.genre IS NOT NULL AND r.averageRating IS NOT NULL AND r.numVotes >= 1000

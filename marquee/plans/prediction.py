@@ -60,11 +60,11 @@ def title_features(titles: DataFrame, principals: DataFrame) -> DataFrame:
 def in_holdout(tconst: str = "tconst"):
     """Titles whose id number (the digits of the id) is divisible by 10."""
     digits = F.regexp_extract(F.col(tconst), r"(\d+)", 1)
-    return (F.length(digits) > 0) & (F.pmod(F.substring(digits, -1, 1).cast("int"), F.lit(10)) == 0)
+    return (F.length(digits) > 0) & (F.substring(digits, -1, 1) == "0")
 
 
 def predict_ratings(
-    titles: DataFrame, ratings: DataFrame, principals: DataFrame, seed: int = 7, max_iter: int = 40
+    titles: DataFrame, ratings: DataFrame, principals: DataFrame, seed: int = 7, max_iter: int = 20
 ) -> tuple[DataFrame, HoldoutReport]:
     """Predicted rating for every title, plus the holdout report.
 

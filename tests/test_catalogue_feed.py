@@ -55,3 +55,31 @@ def test_merge_is_idempotent(spark, sf001):
     once = feed.merge_rating_feed(t.title_ratings, t.rating_feed)
     twice = feed.merge_rating_feed(once, t.rating_feed)
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
+
+
+def test_catalogue_from_text_files_matches_catalogue_from_lines(spark, scratch, sf0001):
+    import gzip
+    import os
+
+    from tests.test_ingest import load_lines
+
+    lines = load_lines(sf0001)
+    root = f"{scratch}/delivery-files"
+    by_path = {}
+    for r in sorted(lines, key=lambda r: (r["file_path"], r["line_no"])):
+        by_path.setdefault(r["file_path"], []).append(r["line"])
+    for path, content in by_path.items():
+        target = f"{root}/{path}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        text = "\n".join(content) + "\n"
+        if path.endswith(".gz"):
+            with gzip.open(target, "wt", encoding="utf-8") as fh:
+                fh.write(text)
+        else:
+            with open(target, "w", encoding="utf-8") as fh:
+                fh.write(text)
+    from_text = catalogue.run_catalogue_from_text(spark, root, f"{scratch}/catalogue-from-text", 2021)
+    from_lines = catalogue.run_catalogue(spark.read.parquet(f"{sf0001}/tsv_lines.parquet"), f"{scratch}/catalogue-from-lines", 2021)
+    got = Counter(tuple(normalize(v) for v in r) for r in from_text.collect())
+    want = Counter(tuple(normalize(v) for v in r) for r in from_lines.collect())
+    assert got == want and len(got) > 0
