@@ -116,3 +116,56 @@ def test_page_refresh(spark, sf001):
             assert values == fresh[k]
         else:
             assert values == normalize(tuple(stored[k][c] for c in PAGE_COLUMNS))
+
+
+def test_window_counts_and_leaders_across_a_restart(spark, scratch, sf001):
+    import datetime as _dt
+    import os
+
+    feed = pq.read_table(f"{sf001}/rating_feed.parquet").sort_by([("arrived_at", "ascending"), ("event_id", "ascending")])
+    folder = f"{scratch}/feed-restart"
+    os.makedirs(folder, exist_ok=True)
+    half = feed.num_rows // 2
+    pq.write_table(feed.slice(0, half), f"{folder}/rating_feed.parquet")
+    for name in ("title_basics",):
+        pq.write_table(pq.read_table(f"{sf001}/{name}.parquet"), f"{folder}/{name}.parquet")
+    SR.run_stream_rating_window_counts(spark, folder)
+    SR.run_stream_trending_titles(spark, folder)
+    pq.write_table(feed.slice(half), f"{folder}/rating_feed-part2.parquet")
+    windows = {utc(r.window_start): (r.events, r.titles) for r in SR.run_stream_rating_window_counts(spark, folder).collect()}
+    leaders = {tuple(r) for r in SR.run_stream_trending_titles(spark, folder).collect()}
+
+    rows = feed.to_pylist()
+    first_seen = {}
+    latest = None
+    droppable = set()
+    for r in rows:
+        t = utc(r["observed_at"])
+        # An event may be left out only when it is over 5 days older than an earlier arrival.
+        if latest is not None and t < latest - _dt.timedelta(days=5):
+            droppable.add(r["event_id"])
+        latest = t if latest is None or t > latest else latest
+        first_seen.setdefault(r["event_id"], r)
+    hours_all = defaultdict(lambda: [set(), set()])
+    hours_kept = defaultdict(lambda: [set(), set()])
+    days = defaultdict(Counter)
+    for e, r in first_seen.items():
+        t = utc(r["observed_at"])
+        h = t.replace(minute=0, second=0, microsecond=0)
+        hours_all[h][0].add(e)
+        hours_all[h][1].add(r["tconst"])
+        if e not in droppable:
+            hours_kept[h][0].add(e)
+            hours_kept[h][1].add(r["tconst"])
+        days[t.date()][r["tconst"]] += 1
+    for h, (ev, ti) in hours_all.items():
+        lo_e, lo_t = len(hours_kept[h][0]), len(hours_kept[h][1])
+        got = windows.get(h, (0, 0))
+        assert lo_e <= got[0] <= len(ev) and lo_t <= got[1] <= len(ti)
+    assert set(windows) <= set(hours_all)
+    titles = {r["tconst"]: r["primaryTitle"] for r in pq.read_table(f"{sf001}/title_basics.parquet").to_pylist()}
+    want = set()
+    for d, c in days.items():
+        best = min(c.items(), key=lambda kv: (-kv[1], kv[0]))
+        want.add((d, best[0], titles.get(best[0]), best[1]))
+    assert leaders == want
