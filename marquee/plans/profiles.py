@@ -86,14 +86,17 @@ def actor_base(rated: DataFrame, as_of_year: int | None = None) -> DataFrame:
     return base_from_summary(rating_summary(rated), as_of_year)
 
 
-def actor_friends(people: DataFrame, principals: DataFrame) -> DataFrame:
+def actor_friends(people: DataFrame, principals: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Per eligible actor, the sorted distinct names of people who acted with them.
 
     (actor, name) pairs are de-duplicated in a shuffle keyed by both columns, which
     spreads a prolific actor's pairs over many tasks; only the distinct names then
-    meet in the actor's group.
+    meet in the actor's group. ``only`` (a table with an nconst column) limits the
+    actors whose lists are built; co-stars still come from everyone.
     """
     owners = owner_titles(people, principals)
+    if only is not None:
+        owners = owners.join(only.select("nconst").distinct(), "nconst", "left_semi")
     costars = named_acting_titles(people, principals).where(F.col("costar_name").isNotNull())
     names = (
         owners.join(costars, "tconst")

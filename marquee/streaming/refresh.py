@@ -1,63 +1,195 @@
 """Streaming page refresh: keep stored actor pages current as rating observations arrive.
 
-Each micro-batch (1) folds its observations into the latest-observation table
-(newest observed_at, then event_id, wins, so late or replayed rows are harmless),
-(2) derives the ratings in effect by applying those observations to the base
-ratings table, (3) rebuilds the pages from them and (4) upserts every page that
-is new or differs from the stored one, stamped with the batch time. Pages never
-rebuilt keep their stored row.
-
-A page depends on its decade's best peers as well as on its own titles, so one
-new rating can change many pages; the rebuild therefore recomputes the page set
-and the diff decides which rows are written.
+The first micro-batch (or a run with no feed at all) builds every page from the
+ratings in effect and stores them over the stored pages, since stored pages may
+be stale. Later batches are incremental:
+
+1. The batch's observations are folded into the latest-observation table (newest
+   observed_at, then event_id, wins), so late or replayed rows change nothing.
+2. The actors touched are the eligible actors credited on a title the batch
+   observed. Their namesakes born the same year share a peer group, so the rated
+   credits of every member of a touched group are summarised again.
+3. The peer means of the touched groups replace theirs in the peer table, and the
+   peer lists of the touched decades are ranked again from that table.
+4. Touched actors get a whole new page; other actors of a decade whose peer list
+   changed get their stored page with the new list. Both are upserted with the
+   batch time; every other page stays as stored.
+
+The peer and peer-list tables are versioned state beside the page table, so a
+restart resumes from the last committed batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marquee.functions.columns import REPORT_YEAR
-from marquee.plans.feed import merge_rating_feed
-from marquee.plans.profiles import actor_pages
-from marquee.sources.pages import PageTable, merge_pages, page_diff, with_stored_at
+from marquee.functions.columns import REPORT_YEAR, birth_decade
+from marquee.operators.credits import eligible_actor_rows, rated_credit_rows
+from marquee.plans.feed import latest_observations, merge_rating_feed
+from marquee.plans.profiles import (
+    actor_friends,
+    attach_generation,
+    base_from_summary,
+    generation_from_peers,
+    hits_from_summary,
+    join_page_parts,
+    peers_from_summary,
+    rating_summary,
+)
+from marquee.session import checkpoint_dir
+from marquee.sources.pages import PageTable, merge_pages, with_stored_at
 from marquee.sources.store import VersionedTable
 from marquee.streaming.ratings import LATEST, merge_latest
 from marquee.streaming.source import job_folder, persisted, run_until_caught_up, table_stream
 from marquee.tables import STORED_PAGE_COLUMNS, Tables
 
+PEERS = T.StructType(
+    [
+        T.StructField("decade", T.ShortType()),
+        T.StructField("birthYear", T.ShortType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("_key", T.StringType()),
+        T.StructField("credits", T.LongType()),
+        T.StructField("mean_rating", T.DecimalType(14, 5)),
+    ]
+)
 
-def refresh_pages(
-    tables: Tables, latest: DataFrame, stored: DataFrame, stamp: Column, as_of_year: int | None
-) -> DataFrame:
-    """Stored pages with every new or changed page (from the ratings in effect) replaced."""
-    ratings = merge_rating_feed(tables.title_ratings, latest)
-    fresh = actor_pages(tables.name_basics, tables.title_principals, tables.title_basics, ratings, as_of_year)
-    touched = page_diff(stored, fresh).where(F.col("status") != "removed").select("nconst")
-    updates = with_stored_at(fresh.join(touched, "nconst", "left_semi"), stamp)
-    return merge_pages(stored.select(*STORED_PAGE_COLUMNS), updates)
+GENERATION = T.StructType(
+    [T.StructField("decade", T.ShortType()), T.StructField("generation", T.ArrayType(T.StringType()))]
+)
 
+BUILT = T.StructType([T.StructField("nconst", T.StringType())])
 
-def stream_page_refresh(feed: DataFrame, tables: Tables, out: str, as_of_year: int | None = None) -> PageTable:
-    """Run the refresh over the streaming ``feed``; the page table lives under ``out``."""
-    spark = feed.sparkSession
-    latest_table = VersionedTable(spark, f"{out}/latest")
-    pages = PageTable(spark, f"{out}/pages")
 
-    def stored_pages() -> DataFrame:
-        return pages.read() if pages.exists() else tables.page_store.select(*STORED_PAGE_COLUMNS)
+class PageRefresh:
+    """The page table and its state tables under one folder."""
+
+    def __init__(self, spark: SparkSession, tables: Tables, out: str, as_of_year: int | None):
+        self.spark = spark
+        self.tables = tables
+        self.as_of_year = as_of_year
+        self.latest = VersionedTable(spark, f"{out}/latest")
+        self.peers = VersionedTable(spark, f"{out}/peers")
+        self.generation = VersionedTable(spark, f"{out}/generation")
+        self.built = VersionedTable(spark, f"{out}/built")
+        self.pages = PageTable(spark, f"{out}/pages")
+
+    def ratings_in_effect(self) -> DataFrame:
+        return merge_rating_feed(self.tables.title_ratings, self.latest.read(LATEST))
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
+    def _summary(self, people: DataFrame) -> DataFrame:
+        t = self.tables
+        rated = rated_credit_rows(people, t.title_principals, t.title_basics, self.ratings_in_effect())
+        return self._cut(rating_summary(rated))
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def full_build(self, stamp: Column) -> None:
+        """Every page from the ratings in effect, over the stored pages."""
+        t = self.tables
+        summary = self._summary(t.name_basics)
+        peers = peers_from_summary(summary)
+        self.peers.write(peers)
+        generation = generation_from_peers(self.peers.read(PEERS))
+        self.generation.write(generation)
+        pages = attach_generation(
+            join_page_parts(
+                base_from_summary(summary, self.as_of_year),
+                actor_friends(t.name_basics, t.title_principals),
+                hits_from_summary(summary),
+            ),
+            self.generation.read(GENERATION),
+        )
+        pages = self._cut(pages)
+        stored = self.pages.read() if self.pages.exists() else t.page_store.select(*STORED_PAGE_COLUMNS)
+        self.pages.table.write(merge_pages(stored, with_stored_at(pages, stamp)), sort_by="nconst")
+        self.built.write(pages.select("nconst"))
+
+    def incremental(self, observed: DataFrame, stamp: Column) -> None:
+        """Rebuild what the titles in ``observed`` (a table with tconst) can change."""
+        t = self.tables
+        eligible = eligible_actor_rows(t.name_basics)
+        touched_titles = observed.select("tconst").distinct()
+        credited = t.title_principals.join(touched_titles, "tconst", "left_semi").select("nconst").distinct()
+        touched = eligible.join(credited, "nconst", "left_semi")
+        groups = touched.select("birthYear", F.col("primaryName").alias("name")).distinct()
+        members = eligible.join(
+            groups, (eligible["birthYear"] == groups["birthYear"]) & eligible["primaryName"].eqNullSafe(groups["name"]),
+            "left_semi",
+        )
+        people = t.name_basics.join(members.select("nconst"), "nconst", "left_semi")
+        summary = self._summary(people)
+
+        # Peer groups of the touched actors, then the peer lists of their decades.
+        new_peers = peers_from_summary(summary)
+        old_peers = self.peers.read(PEERS)
+        kept_peers = old_peers.join(
+            groups, (old_peers["birthYear"] == groups["birthYear"]) & old_peers["name"].eqNullSafe(groups["name"]),
+            "left_anti",
+        )
+        self.peers.write(kept_peers.unionByName(new_peers.select(*PEERS.fieldNames())))
+        decades = touched.select(birth_decade("birthYear").alias("decade")).distinct()
+        old_generation = self.generation.read(GENERATION)
+        ranked = generation_from_peers(self.peers.read(PEERS).join(decades, "decade", "left_semi"))
+        changed = (
+            ranked.join(old_generation.withColumnRenamed("generation", "_old"), "decade", "left")
+            .where(~F.col("generation").eqNullSafe(F.col("_old")))
+            .select("decade")
+        )
+        self.generation.write(
+            old_generation.join(decades, "decade", "left_anti").unionByName(ranked.select(*GENERATION.fieldNames()))
+        )
+        generation = self.generation.read(GENERATION)
+
+        # Whole new pages for touched actors; a new peer list for the rest of a changed decade.
+        touched_summary = summary.join(touched.select("nconst"), "nconst", "left_semi")
+        rebuilt = attach_generation(
+            join_page_parts(
+                base_from_summary(touched_summary, self.as_of_year),
+                actor_friends(t.name_basics, t.title_principals, only=touched),
+                hits_from_summary(touched_summary),
+            ),
+            generation,
+        )
+        current = self.pages.read()
+        decade_of = eligible.select("nconst", birth_decade("birthYear").alias("decade"))
+        # Only pages built from the tables get a new peer list; stored-only pages stay as they are.
+        built = self.built.read(BUILT)
+        relisted = (
+            current.join(built, "nconst", "left_semi")
+            .join(touched.select("nconst"), "nconst", "left_anti")
+            .join(decade_of, "nconst")
+            .join(changed, "decade", "left_semi")
+            .drop("generation")
+            .join(generation, "decade")
+            .select(*STORED_PAGE_COLUMNS[:-1])
+        )
+        rebuilt = self._cut(rebuilt)
+        updates = with_stored_at(rebuilt, stamp).unionByName(with_stored_at(relisted, stamp))
+        self.pages.table.write(merge_pages(current, updates), sort_by="nconst")
+        self.built.write(built.unionByName(rebuilt.select("nconst")).distinct())
+
+    def apply(self, batch: DataFrame) -> None:
         with persisted(batch) as rows:
-            latest_table.write(merge_latest(latest_table.read(LATEST), rows), sort_by="tconst")
-        merged = refresh_pages(tables, latest_table.read(LATEST), stored_pages(), F.current_timestamp(), as_of_year)
-        pages.table.write(merged, sort_by="nconst")
-
-    run_until_caught_up(feed.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    if not pages.exists():
-        merged = refresh_pages(tables, latest_table.read(LATEST), stored_pages(), F.current_timestamp(), as_of_year)
-        pages.table.write(merged, sort_by="nconst")
-    return pages
+            observed = latest_observations(rows).select("tconst")
+            self.latest.write(merge_latest(self.latest.read(LATEST), rows), sort_by="tconst")
+            if not (self.pages.exists() and self.peers.exists() and self.generation.exists() and self.built.exists()):
+                self.full_build(F.current_timestamp())
+            else:
+                self.incremental(observed, F.current_timestamp())
+
+
+def stream_page_refresh(feed: DataFrame, tables: Tables, out: str, as_of_year: int | None = None) -> PageTable:
+    """Run the refresh over the streaming ``feed``; the page table lives under ``out``."""
+    refresh = PageRefresh(feed.sparkSession, tables, out, as_of_year)
+    run_until_caught_up(feed.writeStream.foreachBatch(lambda batch, _id: refresh.apply(batch)), f"{out}/checkpoint")
+    if not refresh.pages.exists():
+        refresh.full_build(F.current_timestamp())
+    return refresh.pages
 
 
 def run_stream_page_refresh(spark: SparkSession, folder: str) -> DataFrame:

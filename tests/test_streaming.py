@@ -169,3 +169,29 @@ def test_window_counts_and_leaders_across_a_restart(spark, scratch, sf001):
         best = min(c.items(), key=lambda kv: (-kv[1], kv[0]))
         want.add((d, best[0], titles.get(best[0]), best[1]))
     assert leaders == want
+
+
+def test_page_refresh_incremental_batches_match_a_full_build(spark, scratch, sf001):
+    import os
+
+    feed = pq.read_table(f"{sf001}/rating_feed.parquet").sort_by([("arrived_at", "ascending"), ("event_id", "ascending")])
+    folder = f"{scratch}/refresh-restart"
+    os.makedirs(folder, exist_ok=True)
+    for name in ("title_basics", "title_ratings", "title_principals", "name_basics", "page_store"):
+        pq.write_table(pq.read_table(f"{sf001}/{name}.parquet"), f"{folder}/{name}.parquet")
+    n = feed.num_rows
+    pq.write_table(feed.slice(0, n // 3), f"{folder}/rating_feed.parquet")
+    SF.run_stream_page_refresh(spark, folder)
+    pq.write_table(feed.slice(n // 3, n // 3), f"{folder}/rating_feed-part2.parquet")
+    pq.write_table(feed.slice(2 * (n // 3)), f"{folder}/rating_feed-part3.parquet")
+    got = {r.nconst: r for r in SF.run_stream_page_refresh(spark, folder).collect()}
+
+    t = Tables(spark, sf001)
+    ratings = merge_rating_feed(t.title_ratings, t.rating_feed)
+    fresh = {r.nconst: normalize(tuple(r)) for r in
+             actor_pages(t.name_basics, t.title_principals, t.title_basics, ratings, 2021).collect()}
+    stored = {r["nconst"]: r for r in pq.read_table(f"{sf001}/page_store.parquet").to_pylist()}
+    assert set(got) == set(fresh) | set(stored)
+    for k, r in got.items():
+        values = normalize(tuple(r[c] for c in PAGE_COLUMNS))
+        assert values == (fresh[k] if k in fresh else normalize(tuple(stored[k][c] for c in PAGE_COLUMNS)))
