@@ -24,9 +24,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
+# Layout version of stream checkpoints and state tables; a new layout starts afresh
+# instead of resuming from state it cannot read.
+STATE_LAYOUT = "v2"
+
+
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:
     """Folder holding one stream job's checkpoint and outputs for one input folder."""
-    return f"{store_root(spark)}/streams/{job}/{stable_name(folder)}"
+    return f"{store_root(spark)}/streams/{STATE_LAYOUT}/{job}/{stable_name(folder)}"
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
