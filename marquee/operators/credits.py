@@ -101,11 +101,19 @@ def owner_titles(people: DataFrame, principals: DataFrame) -> DataFrame:
     return principals.select("tconst", "nconst").join(actors, "nconst").distinct()
 
 
+def named_acting_credits(people: DataFrame, principals: DataFrame) -> DataFrame:
+    """(tconst, costar, costar_name) of every acting credit by a person in the people table.
+
+    Not de-duplicated: the pair queries remove repeats after their join, which
+    saves a shuffle of the acting credits (exact repeats are rare there).
+    """
+    names = people.select(F.col("nconst").alias("costar"), F.col("primaryName").alias("costar_name"))
+    return acting_credits(principals).select("tconst", F.col("nconst").alias("costar")).join(names, "costar")
+
+
 def named_acting_titles(people: DataFrame, principals: DataFrame) -> DataFrame:
     """Distinct (tconst, costar, costar_name) of acting credits by people in the people table."""
-    names = people.select(F.col("nconst").alias("costar"), F.col("primaryName").alias("costar_name"))
-    acting = acting_credits(principals).select("tconst", F.col("nconst").alias("costar")).distinct()
-    return acting.join(names, "costar")
+    return named_acting_credits(people, principals).distinct()
 
 
 def costar_pairs(people: DataFrame, principals: DataFrame) -> DataFrame:
@@ -113,10 +121,11 @@ def costar_pairs(people: DataFrame, principals: DataFrame) -> DataFrame:
 
     nconst is an eligible actor with a credit of any category; costar is a different
     person, present in the people table, with an acting credit on the same title.
-    Both sides are de-duplicated per (title, person) before the join, so repeated
-    credits do not multiply the pairs.
+    The owner side is de-duplicated per (title, person) before the join, since an
+    owner often holds several credits on one title; repeats on the co-star side
+    are rare and removed with the pairs.
     """
     owners = owner_titles(people, principals)
-    costars = named_acting_titles(people, principals)
+    costars = named_acting_credits(people, principals)
     pairs = owners.join(costars, "tconst").where(F.col("nconst") != F.col("costar"))
     return pairs.select("nconst", "costar", "costar_name").distinct()

@@ -35,7 +35,7 @@ from marquee.functions.ranking import collect_in_rank_order, top_k_per_group
 from marquee.operators.credits import (
     costar_pairs,
     eligible_actors,
-    named_acting_titles,
+    named_acting_credits,
     owner_titles,
     rated_credit_rows,
     rated_credits,
@@ -62,7 +62,12 @@ def rating_summary(rated: DataFrame) -> DataFrame:
 
 def base_from_summary(summary: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Career figures per actor from :func:`rating_summary` rows."""
-    agg = summary.groupBy("nconst", "name", "birthYear", "deathYear").agg(
+    # Keyed by nconst alone (name and years follow from it), so the result is already
+    # partitioned the way the page joins need it.
+    agg = summary.groupBy("nconst").agg(
+        F.any_value("name").alias("name"),
+        F.any_value("birthYear").alias("birthYear"),
+        F.any_value("deathYear").alias("deathYear"),
         (F.max("max_year").cast("int") - F.min("min_year").cast("int")).cast("smallint").alias("active_years"),
         F.sum("n").cast("bigint").alias("titles"),
         weighted_mean_5("rating", "n").alias("_mean5"),
@@ -97,7 +102,7 @@ def actor_friends(people: DataFrame, principals: DataFrame, only: DataFrame | No
     owners = owner_titles(people, principals)
     if only is not None:
         owners = owners.join(only.select("nconst").distinct(), "nconst", "left_semi")
-    costars = named_acting_titles(people, principals).where(F.col("costar_name").isNotNull())
+    costars = named_acting_credits(people, principals).where(F.col("costar_name").isNotNull())
     names = (
         owners.join(costars, "tconst")
         .where(F.col("nconst") != F.col("costar"))
