@@ -116,10 +116,9 @@ class PageRefresh:
         touched_titles = observed.select("tconst").distinct()
         credited = t.title_principals.join(touched_titles, "tconst", "left_semi").select("nconst").distinct()
         touched = eligible.join(credited, "nconst", "left_semi")
-        groups = touched.select("birthYear", F.col("primaryName").alias("name")).distinct()
+        groups = touched.select(F.col("birthYear").alias("_by"), F.col("primaryName").alias("_nm")).distinct()
         members = eligible.join(
-            groups, (eligible["birthYear"] == groups["birthYear"]) & eligible["primaryName"].eqNullSafe(groups["name"]),
-            "left_semi",
+            groups, (F.col("birthYear") == F.col("_by")) & F.col("primaryName").eqNullSafe(F.col("_nm")), "left_semi"
         )
         people = t.name_basics.join(members.select("nconst"), "nconst", "left_semi")
         summary = self._summary(people)
@@ -128,8 +127,7 @@ class PageRefresh:
         new_peers = peers_from_summary(summary)
         old_peers = self.peers.read(PEERS)
         kept_peers = old_peers.join(
-            groups, (old_peers["birthYear"] == groups["birthYear"]) & old_peers["name"].eqNullSafe(groups["name"]),
-            "left_anti",
+            groups, (F.col("birthYear") == F.col("_by")) & F.col("name").eqNullSafe(F.col("_nm")), "left_anti"
         )
         self.peers.write(kept_peers.unionByName(new_peers.select(*PEERS.fieldNames())))
         decades = touched.select(birth_decade("birthYear").alias("decade")).distinct()
