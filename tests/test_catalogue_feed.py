@@ -21,9 +21,11 @@ ARROW_TYPES = {
 }
 
 
-def test_catalogue_run_matches_sql_over_plain_python_ingest(spark, sf001):
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_catalogue_run_matches_sql_over_plain_python_ingest(spark, data_root, where):
     from marquee.tables import TYPED_SCHEMAS
 
+    sf001 = f"{data_root}/{where}"
     lines = load_lines(sf001)
     con = duckdb.connect()
     for ds in DATASET_FIELDS:
