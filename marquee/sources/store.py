@@ -168,3 +168,9 @@ def upsert_by_key(table: VersionedTable, rows: DataFrame, keys: list[str], schem
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the session's file system."""
     return _Fs(spark, path).exists()
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written as many files) rather than one file."""
+    fs = _Fs(spark, path)
+    return fs.exists() and bool(fs._fs.getFileStatus(fs._path).isDirectory())

@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.session import store_root
-from marquee.sources.store import stable_name
+from marquee.sources.store import is_directory, stable_name
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` as they appear.
 
-    Files named ``<name>.parquet`` (or ``<name>*.parquet`` parts added later) are
-    picked up in arrival order; the schema is the table's own.
+    A table written as a folder (``<name>.parquet/part-*.parquet``) is streamed file by
+    file as parts land in it; a table kept as one file is streamed together with any
+    ``<name>*.parquet`` files added beside it later. Files are taken in arrival order,
+    with the table's own schema.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 # Layout version of stream checkpoints and state tables; a new layout starts afresh

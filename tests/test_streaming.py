@@ -195,3 +195,20 @@ def test_page_refresh_incremental_batches_match_a_full_build(spark, scratch, sf0
     for k, r in got.items():
         values = normalize(tuple(r[c] for c in PAGE_COLUMNS))
         assert values == (fresh[k] if k in fresh else normalize(tuple(stored[k][c] for c in PAGE_COLUMNS)))
+
+
+def test_a_table_folder_streams_part_by_part(spark, scratch, sf001):
+    import os
+
+    feed = pq.read_table(f"{sf001}/rating_feed.parquet")
+    table = f"{scratch}/feed-as-folder/rating_feed.parquet"
+    os.makedirs(table, exist_ok=True)
+    half = feed.num_rows // 2
+    pq.write_table(feed.slice(0, half), f"{table}/part-00000.parquet")
+    out = f"{scratch}/feed-as-folder-out"
+    SR.stream_latest_ratings(table_stream(spark, f"{scratch}/feed-as-folder", "rating_feed"), out)
+    pq.write_table(feed.slice(half), f"{table}/part-00001.parquet")
+    SR.stream_latest_ratings(table_stream(spark, f"{scratch}/feed-as-folder", "rating_feed"), out)
+    from marquee.sources.store import VersionedTable
+
+    assert_same_rows(VersionedTable(spark, f"{out}/latest").read(SR.LATEST), LATEST_RATINGS_SQL, sf001)
