@@ -1,14 +1,15 @@
 """Ingest jobs: delivered lines to typed Parquet tables, plus format reports.
 
-The titles table is partitioned by titleType and written with dynamic partition
-overwrite: only the types present in the input are replaced, the others kept.
-The ratings, credits and people tables are replaced whole. Running an ingest
-twice on the same lines leaves the same tables.
+Each ingest writes a new complete version of its table. The titles table is laid
+out by titleType and a new version replaces only the types present in the input,
+keeping the others; the ratings, credits and people tables are replaced whole.
+Running an ingest twice on the same lines leaves the same table content.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import store_root
@@ -27,24 +28,33 @@ def stored_schema(dataset: str) -> T.StructType:
     return STORED_TITLE_BASICS if dataset == "title.basics" else TYPED_SCHEMAS[dataset]
 
 
-def write_typed(rows: DataFrame, dataset: str, path: str) -> None:
-    """Write one dataset's typed rows to its table at ``path``."""
+def write_typed(rows: DataFrame, dataset: str, path: str) -> int:
+    """Write one dataset's typed rows as the next version of its table at ``path``.
+
+    Titles replace only the title types present in ``rows``: the new version holds
+    the previous version's rows of every other type plus the new rows, laid out in
+    one folder per type. The other tables are replaced whole. Earlier versions stay
+    as they are; readers take the newest complete one.
+    """
     cols = [f.name for f in stored_schema(dataset).fields]
-    if dataset == "title.basics":
-        (
-            rows.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("titleType")
-            .parquet(path)
+    table = VersionedTable(rows.sparkSession, path)
+    if dataset != "title.basics":
+        return table.write(rows.select(*cols))
+    new_rows = rows.select(*cols)
+    if table.exists():
+        types = rows.select(F.col("titleType").alias("_type")).distinct()
+        kept = table.read(STORED_TITLE_BASICS).join(
+            types, F.col("titleType").eqNullSafe(F.col("_type")), "left_anti"
         )
-    else:
-        rows.select(*cols).write.mode("overwrite").parquet(path)
+        new_rows = kept.select(*cols).unionByName(new_rows)
+    return table.write(new_rows, partition_by=["titleType"])
 
 
 def read_typed(spark: SparkSession, dataset: str, path: str) -> DataFrame:
-    """Read a typed table back with its declared schema (partition values stay text)."""
-    return spark.read.schema(stored_schema(dataset)).parquet(path)
+    """The newest version of a typed table, with its declared schema (type values stay text)."""
+    return VersionedTable(spark, path).read(stored_schema(dataset)).select(
+        *[f.name for f in stored_schema(dataset).fields]
+    )
 
 
 def ingest(lines: DataFrame, dataset: str, path: str) -> DataFrame:

@@ -110,22 +110,19 @@ def ranking_lines(titles: DataFrame, ratings: DataFrame, principals: DataFrame,
     )
 
 
-def write_ranking_report(lines: DataFrame, path: str) -> None:
+def write_ranking_report(lines: DataFrame, path: str) -> int:
     """Write the report lines as text, section by section in position order.
 
-    The lines are few (one per decade, year and top actor), so one sorted file set
-    per run is written with ``overwrite``.
+    Each run writes one new file set (a new version under ``path``); the lines are
+    few (one per decade, year and top actor), so they go to a single sorted file.
     """
-    (
-        lines.orderBy(
-            F.when(F.col("section") == "top_genres", 0).when(F.col("section") == "season_hits", 1).otherwise(2),
-            "position",
-        )
-        .select("line")
-        .coalesce(1)
-        .write.mode("overwrite")
-        .text(path)
+    from marquee.sources.store import VersionedTable
+
+    ordered = lines.orderBy(
+        F.when(F.col("section") == "top_genres", 0).when(F.col("section") == "season_hits", 1).otherwise(2),
+        "position",
     )
+    return VersionedTable(lines.sparkSession, path).write(ordered.select("line").coalesce(1), fmt="text")
 
 
 # Entry points over a folder of tables.

@@ -136,12 +136,21 @@ class VersionedTable:
         finally:
             fs.delete_file(mine)
 
-    def write(self, df: DataFrame, sort_by: str | None = None, partitions: int | None = None) -> int:
+    def write(
+        self,
+        df: DataFrame,
+        sort_by: str | None = None,
+        partitions: int | None = None,
+        fmt: str = "parquet",
+        partition_by: list[str] | None = None,
+    ) -> int:
         """Write ``df`` as the next version and return its number.
 
         With ``sort_by``, rows are range-partitioned and sorted by that key, so each
         file covers a key range and Parquet min/max statistics let a lookup by key
-        skip the other files.
+        skip the other files. ``partition_by`` lays the version out in folders by
+        those columns. Nothing already written is touched: a version that a failed
+        writer left without its commit marker keeps its number unused.
         """
         with self._writer_lock():
             existing = self.versions()
@@ -150,7 +159,10 @@ class VersionedTable:
             if sort_by is not None:
                 n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
                 out = df.repartitionByRange(n, sort_by).sortWithinPartitions(sort_by)
-            out.write.mode("errorifexists").parquet(self.version_path(v))
+            writer = out.write.mode("errorifexists").format(fmt)
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.save(self.version_path(v))
             return v
 
 

@@ -1,51 +1,51 @@
 """Streaming ingest: delivered lines are parsed and appended to the four typed tables.
 
-Every micro-batch is parsed exactly as the batch ingest parses it. The batch's
-rows of each table are written to that table's folder for the batch id with
-overwrite, so a batch that runs again after a restart replaces its own output
-instead of appending it twice; the checkpoint records which batches are done.
+Each dataset has its own stream over the delivered lines, parsed exactly as the
+batch ingest parses them and written by Spark's file sink, whose commit log makes
+every micro-batch's files visible exactly once: a batch that runs again after a
+restart neither loses nor repeats rows. Titles are laid out by titleType.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marquee.plans.ingest import stored_schema, write_typed
+from marquee.plans.ingest import stored_schema
 from marquee.sources.delivered import DATASET_FIELDS, parse_dataset
 from marquee.sources.store import path_exists
-from marquee.streaming.source import job_folder, persisted, run_until_caught_up, table_stream
+from marquee.streaming.source import job_folder, run_until_caught_up, table_stream
 from marquee.tables import TABLE_OF_DATASET
 
-BATCH_COLUMN = "batch_id"
-
 
 def stream_ingest_lines(lines: DataFrame, out: str) -> None:
     """Append the typed rows of streamed delivered lines to the tables under ``out``."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch) as rows:
-            for dataset in DATASET_FIELDS:
-                path = f"{out}/tables/{TABLE_OF_DATASET[dataset]}/{BATCH_COLUMN}={batch_id}"
-                write_typed(parse_dataset(rows, dataset), dataset, path)
-
-    run_until_caught_up(lines.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+    for dataset in DATASET_FIELDS:
+        name = TABLE_OF_DATASET[dataset]
+        cols = [f.name for f in stored_schema(dataset).fields]
+        writer = (
+            parse_dataset(lines, dataset)
+            .select(*cols)
+            .writeStream.format("parquet")
+            .option("path", f"{out}/tables/{name}")
+            .outputMode("append")
+        )
+        if dataset == "title.basics":
+            writer = writer.partitionBy("titleType")
+        run_until_caught_up(writer, f"{out}/checkpoints/{name}")
 
 
 def read_streamed_table(spark: SparkSession, out: str, dataset: str) -> DataFrame:
-    """All rows appended so far to one dataset's table."""
+    """All rows committed so far to one dataset's table."""
     schema = stored_schema(dataset)
-    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     path = f"{out}/tables/{TABLE_OF_DATASET[dataset]}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(with_batch).option("basePath", path).parquet(f"{path}/{BATCH_COLUMN}=*")
-    return df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def run_stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the folder's delivered lines as a stream; count the rows now in each table."""
+    """Ingest the folder's delivered lines as streams; count the rows now in each table."""
     out = job_folder(spark, "ingest_lines", folder)
     stream_ingest_lines(table_stream(spark, folder, "tsv_lines"), out)
     counts = [

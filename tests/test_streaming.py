@@ -212,3 +212,18 @@ def test_a_table_folder_streams_part_by_part(spark, scratch, sf001):
     from marquee.sources.store import VersionedTable
 
     assert_same_rows(VersionedTable(spark, f"{out}/latest").read(SR.LATEST), LATEST_RATINGS_SQL, sf001)
+
+
+def test_streamed_tables_equal_the_batch_ingest(spark, sf001):
+    from marquee.plans.ingest import stored_schema
+    from marquee.sources.delivered import parse_dataset
+    from marquee.streaming.source import job_folder
+
+    SI.run_stream_ingest_lines(spark, sf001)
+    out = job_folder(spark, "ingest_lines", sf001)
+    lines = spark.read.parquet(f"{sf001}/tsv_lines.parquet")
+    for ds in DATASET_FIELDS:
+        cols = stored_schema(ds).fieldNames()
+        got = Counter(normalize(tuple(r)) for r in SI.read_streamed_table(spark, out, ds).collect())
+        want = Counter(normalize(tuple(r)) for r in parse_dataset(lines, ds).select(*cols).collect())
+        assert got == want
