@@ -56,24 +56,24 @@ def approx_rating_quantiles(titles: DataFrame, ratings: DataFrame, accuracy: int
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     """Per-task Misra-Gries summary with at most ``k`` counters, plus the task's row count.
 
-    Each Arrow batch is counted exactly and merged in; when more than ``k``
-    counters remain, the (k+1)-th largest count is subtracted from all of them.
-    A counter then undercounts by at most rows / (k + 1).
+    Each Arrow batch is counted exactly and added to the counters; when more than
+    ``k`` remain, the (k+1)-th largest count is subtracted from all of them and the
+    non-positive ones dropped. A counter then undercounts by at most rows / (k + 1).
+    All steps are vectorised pandas operations on at most k + one batch of keys.
     """
-    counts: dict[str, int] = {}
+    counts = pd.Series(dtype="int64")
     total = 0
     for pdf in batches:
         total += len(pdf)
-        for key, c in pdf["nconst"].value_counts(dropna=False).items():
-            counts[key] = counts.get(key, 0) + int(c)
+        counts = counts.add(pdf["nconst"].value_counts(), fill_value=0)
         if len(counts) > k:
-            cut = sorted(counts.values(), reverse=True)[k]
-            counts = {key: c - cut for key, c in counts.items() if c > cut}
-    keys = [key if isinstance(key, str) else None for key in counts]
+            cut = counts.nlargest(k + 1).iloc[-1]
+            counts = counts[counts > cut] - cut
+    keys = [str(x) for x in counts.index]
     yield pd.DataFrame(
         {
             "nconst": keys + [None],
-            "approx_credits": list(counts.values()) + [total],
+            "approx_credits": [int(c) for c in counts.to_numpy()] + [total],
             "is_total": [False] * len(keys) + [True],
         }
     )
@@ -86,7 +86,7 @@ def approx_heavy_actors(principals: DataFrame, share: float = 0.01, k: int = 200
     number of acting credits, so keeping counts >= (share - 1/(k+1)) * T returns
     every person at or above ``share``, and none below ``share - 2/(k+1)``.
     """
-    acting = acting_credits(principals).select("nconst")
+    acting = acting_credits(principals).select("nconst").where(F.col("nconst").isNotNull())
     summaries = acting.mapInPandas(
         lambda it: _misra_gries(it, k), "nconst string, approx_credits long, is_total boolean"
     )
