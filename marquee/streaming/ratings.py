@@ -100,12 +100,17 @@ def windows_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(ts: str):
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def stream_daily_counts(feed: DataFrame, out: str) -> None:
     spark = feed.sparkSession
     table = VersionedTable(spark, f"{out}/daily")
     counts = (
         feed.dropDuplicates(["event_id"])
-        .groupBy(F.to_date("observed_at").alias("day"), "tconst")
+        .groupBy(utc_date("observed_at").alias("day"), "tconst")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 

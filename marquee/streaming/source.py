@@ -31,7 +31,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 # Layout version of stream checkpoints and state tables; a new layout starts afresh
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:
