@@ -4,9 +4,9 @@
    set and a SuperMinHash signature, folded into band keys.
 2. Texts with the same set form a class; only one text per class goes on, so a
    text copied a million times costs one row.
-3. Classes that share a band key are candidates. Each is checked against the
-   smallest class of its band, then, if the band still holds separate groups,
-   across those groups. A second scan reads only candidate texts and the checks
+3. Classes that share a band key are candidates. Each is checked against one
+   leading class of its band. Where candidates that hang together by bands still
+   form separate groups, those are compared with each other, block by block. A second scan reads only candidate texts and the checks
    compare their full shingle sets.
 4. Confirmed links are grouped; every text reports its group's smallest id.
 
@@ -29,6 +29,8 @@ from marquee.llm.texthash import Words, mix, slices, text_buffer
 
 BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
+BLOCK_SHINGLES = 1 << 20
+"""Shingles of one block of candidates, 8 bytes each."""
 _U = np.uint64
 
 
@@ -47,7 +49,7 @@ def signatures(text: np.ndarray, value: np.ndarray, texts: int) -> np.ndarray:
     for j in range(SLOTS):
         if not len(live):
             break
-        draw = mix(value[live] + _U(j + 1) * _U(0x9E3779B97F4A7C15))
+        draw = mix(value[live] + _U((j + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
         pick = (draw >> _U(40)).astype(np.int64) % (SLOTS - j) + j
         if j == 0:
             slot = pick
@@ -137,13 +139,17 @@ def _confirm(percent: int):
     return run
 
 
+def _shingle_sets(texts: DataFrame, size: int, wanted) -> DataFrame:
+    return texts.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(
+        _sets(size, wanted), "id long, shingles binary"
+    )
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full shingle sets are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = build_filter(ends.select(F.xxhash64("id").alias("key")), "key")
-    sets = texts.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(
-        _sets(size, wanted), "id long, shingles binary"
-    )
+    sets = _shingle_sets(texts, size, wanted)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     return (
@@ -151,6 +157,97 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     )
 
 
+def _compare_blocks(percent: int):
+    """Links between the probes and members of each block, which arrive together.
+
+    An index from shingle to members counts what a probe shares with all members at
+    once. One link per probe and foreign group is enough to join the groups.
+    """
+
+    def solve(rows: list[tuple]) -> pa.RecordBatch:
+        members = [r for r in rows if not r[3]]
+        sizes = np.array([len(r[6]) // 8 for r in members])
+        values = np.frombuffer(b"".join(r[6] for r in members), _U)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], np.repeat(np.arange(len(members)), sizes)[order]
+        group = np.array([r[5] for r in members])
+        found = []
+        for _, _, _, probe, own_id, own_group, blob in rows:
+            if not probe or not members:
+                continue
+            own = np.frombuffer(blob, _U)
+            low, high = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+            count = high - low
+            hits = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
+            shared = np.bincount(owner[hits], minlength=len(members))
+            near = (100 * shared >= percent * (len(own) + sizes - shared)) & (group != own_group)
+            near = np.flatnonzero(near)
+            near = near[np.unique(group[near], return_index=True)[1]]
+            found += [(own_id, members[k][4]) for k in near]
+        a, b = zip(*found) if found else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if rows and row[:3] != rows[-1][:3]:
+                    yield solve(rows)
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield solve(rows)
+
+    return run
+
+
+def _links_across(
+    candidates: DataFrame, groups: DataFrame, sizes: DataFrame, texts: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """Links between different groups of the same cluster of candidates.
+
+    A cluster is everything connected by shared bands. Members outside its largest
+    group are probes, compared with all its members. Both sides are dealt into
+    blocks of bounded size, and each pair of blocks is compared on its own.
+    """
+    placed = (
+        smallest_linked_id(candidates)
+        .withColumnRenamed("component_id", "cluster")
+        .join(groups, "id", "left")
+        .join(sizes, "id")
+        .select("id", "cluster", "n", F.coalesce("component_id", "id").alias("group_id"))
+    )
+    per_group = placed.groupBy("cluster", "group_id").agg(F.sum("n").alias("n"))
+    clusters = per_group.groupBy("cluster").agg(
+        F.max_by("group_id", F.struct("n", "group_id")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")
+    )
+    blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
+    clusters = clusters.where("all > most").select(
+        "cluster", "main", blocks(F.col("all")).alias("member_blocks"), blocks(F.col("all") - F.col("most")).alias("probe_blocks")
+    )
+    mixed = cut(placed.join(clusters, "cluster"))
+    wanted = build_filter(mixed.select(F.xxhash64("id").alias("key")), "key")
+    filled = mixed.join(_shingle_sets(texts, size, wanted), "id")
+    others = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    columns = ["cluster", "probe_block", "member_block", "probe", "id", "group_id", "shingles"]
+    members = filled.select("*", others("probe_blocks").alias("probe_block"), F.lit(False).alias("probe")).withColumn(
+        "member_block", own("member_blocks")
+    )
+    probes = (
+        filled.where("group_id != main")
+        .select("*", others("member_blocks").alias("member_block"), F.lit(True).alias("probe"))
+        .withColumn("probe_block", own("probe_blocks"))
+    )
+    return (
+        members.select(columns)
+        .unionByName(probes.select(columns))
+        .repartition("cluster", "probe_block", "member_block")
+        .sortWithinPartitions("cluster", "probe_block", "member_block")
+        .mapInArrow(_compare_blocks(percent), "a long, b long")
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -178,31 +275,26 @@ def near_duplicate_groups(
         F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands"), F.first("n_shingles").alias("n")
     )
     members = cut(classes.select("class_id", "n", F.explode("bands").alias("band")))
-    shared = members.groupBy("band").agg(F.min("class_id").alias("lead"), F.count("*").alias("size")).where("size > 1")
-    members = cut(members.join(shared, "band").select("band", "class_id", "n", "lead"))
-    to_lead = cut(members.where("class_id != lead").select(F.col("class_id").alias("a"), F.col("lead").alias("b")).distinct())
-    links = cut(_linked(to_lead, texts, shingle_words, percent))
-
-    # Bands that still hold separate groups: check across the groups as well.
-    groups = smallest_linked_id(links)
-    placed = members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
-        "band", "class_id", "n", F.coalesce("component_id", "class_id").alias("group_id")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = cut(members.join(shared, "band"))
+    # The text that edited copies were made from shares most bands with the others, so it leads its bands.
+    company = members.groupBy("class_id").agg(F.sum("size").alias("company"))
+    members = members.join(company, "class_id")
+    leads = members.groupBy("band").agg(
+        F.max_by("class_id", F.struct("company", -F.col("class_id"))).alias("lead")
     )
-    mixed = placed.groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("band"), "band")
-    other = placed.select("band", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("group_id").alias("group_b"))
-    across = (
-        placed.withColumnRenamed("class_id", "a")
-        .join(other, "band")
-        .where("a > b and group_id != group_b")
-        .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-        .select("a", "b")
+    members = members.join(leads, "band")
+    to_lead = cut(
+        members.where("class_id != lead")
+        .select(F.greatest("class_id", "lead").alias("a"), F.least("class_id", "lead").alias("b"))
         .distinct()
-        .join(to_lead, ["a", "b"], "left_anti")
     )
-    across = cut(across)
+    links = cut(_linked(to_lead, texts, shingle_words, percent))
+
+    groups = smallest_linked_id(links)
+    across = cut(_links_across(to_lead, groups, classes.select(F.col("class_id").alias("id"), "n"), texts, shingle_words, percent))
     if not across.isEmpty():
-        groups = smallest_linked_id(links.unionByName(_linked(across, texts, shingle_words, percent)))
+        groups = smallest_linked_id(links.unionByName(across))
 
     class_group = (
         classes.select("digest_1", "digest_2", "class_id")

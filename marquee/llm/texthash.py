@@ -135,16 +135,16 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, _U)
     # Windows of doubling width, joined from the binary digits of ``size``.
     part, width, out, done = _EXACT[data], 1, None, 0
-    factor = _U(_BASE)
+    factor = _BASE
     while True:
         if size & width:
             if out is None:
                 out = part[: n + size - 1 - width + 1].copy()
             else:
-                out = out[: len(part) - done] * factor + part[done : done + len(out)]
+                out = out[: len(part) - done] * _U(factor) + part[done : done + len(out)]
             done += width
         if done == size:
             return mix(out[:n])
-        part = part[: len(part) - width] * factor + part[width:]
-        factor = factor * factor
+        part = part[: len(part) - width] * _U(factor) + part[width:]
+        factor = factor * factor & 0xFFFFFFFFFFFFFFFF
         width *= 2
