@@ -10,6 +10,7 @@ whatever the number of keys.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,24 @@ def build_filter(keys: DataFrame, column: str) -> KeyFilter:
     return KeyFilter(keys.sparkSession.sparkContext.broadcast(words))
 
 
+
+
+def split_by_id(rows: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that are surely not among ``ids`` (both have ``column``), and those that may be.
+
+    Only the second part needs a join, so the bulk of a large table stays where it is.
+    """
+    wanted = build_filter(ids.select(F.xxhash64(column).alias("key")), "key")
+
+    @F.pandas_udf("boolean")
+    def maybe(keys: pd.Series) -> pd.Series:
+        return pd.Series(wanted.may_hold(keys.to_numpy()))
+
+    found = maybe(F.xxhash64(column))
+    return rows.where(~found), rows.where(found)
+
+
+def drop_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """``rows`` without those whose ``column`` is among ``ids``."""
+    clear, suspects = split_by_id(rows, ids, column)
+    return clear.unionByName(suspects.join(ids, column, "left_anti"))

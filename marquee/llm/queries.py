@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import near_duplicates, repeats
+from marquee.llm import (
+    decontamination,
+    dialogues,
+    embedding_duplicates,
+    language_id,
+    near_duplicates,
+    repeats,
+    sharding,
+    token_files,
+    toxicity,
+)
+from marquee.llm.bpe import WordBpe, encode_and_decode
+from marquee.session import checkpoint_dir
 from marquee.tables import read_table
 
 
-def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group of every document among texts that share 80 % of their four-word shingles."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
+def vocabulary_path() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def remainder(column: str, divisor: int) -> F.Column:
+    """A document's fixed share of the corpus, 0 to ``divisor`` - 1, from its id alone."""
+    return F.crc32(F.col(column).cast("string")) % divisor
+
+
+def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from training."""
+    documents = read_table(spark, folder, "documents")
+    held_out = remainder("doc_id", 4) == 2
+    model = language_id.fit_language_model(documents.where(~held_out).select("text", "lang"))
+    return language_id.identify_language(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
 
 
 def run_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +49,65 @@ def run_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, whole or edited, with the item."""
+    return decontamination.benchmark_matches(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document among texts that share 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def run_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    coded = encode_and_decode(read_table(spark, folder, "documents"), WordBpe.load(spark, vocabulary_path()))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every vector among those with a cosine of 0.9 or more."""
+    return embedding_duplicates.embedding_groups(read_table(spark, folder, "embeddings"))
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from training."""
+    documents = read_table(spark, folder, "documents")
+    held_out = remainder("doc_id", 5) == 0
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity_model(documents.join(labels, "doc_id").select("text", "toxic"))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of every document, none over 4 MB unless a single document is."""
+    return sharding.shard_documents(read_table(spark, folder, "documents"))
+
+
+def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token files in the shared folder and read them back."""
+    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    vocabulary = vocabulary_path()
+    if os.path.exists(vocabulary):
+        with open(vocabulary, encoding="utf-8") as file:
+            content = file.read()
+    else:
+        content = spark.read.text(vocabulary, wholetext=True).first()[0]
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, content)
+    return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def run_dialogues(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the view of each of its speakers, with learning masks."""
+    return dialogues.rotate_perspectives(read_table(spark, folder, "conversations"))

@@ -39,6 +39,16 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+_PUNCTUATION = [b for b in range(128) if not chr(b).isalnum()]
+
+
+def unpunctuated(data: np.ndarray) -> np.ndarray:
+    """The same bytes with a space for every ASCII character that is no letter or digit."""
+    table = np.arange(256, dtype=np.uint8)
+    table[_PUNCTUATION] = 0x20
+    return table[data]
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and its n + 1 offsets; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
