@@ -21,7 +21,7 @@ brings the corpus, or all places of one passage, together:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ CROWDED = 2000
 BLOCK_BYTES = 1 << 20
 _SLICE = 1 << 20
 _U = np.uint64
-_STRETCH = "anchor long, stretch long, id long, start long, starts int"
+_PLACE = "anchor long, stretch long, id long, start long, starts int"
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -178,8 +178,12 @@ def _anchors(length: int, piece: int):
     return run
 
 
-def _stretches(length: int, piece: int, wanted):
-    """Places and, once per batch slice, the text of the stretches of wanted anchors."""
+def _digest(body: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), "little", signed=True)
+
+
+def _stretches(length: int, piece: int, wanted, bodies: bool):
+    """Places of the stretches of wanted anchors, or else their text, each once per slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,25 +191,18 @@ def _stretches(length: int, piece: int, wanted):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for anchor, first, starts in _anchored(data, offsets[1:], length, piece):
                 keep = wanted.may_hold(anchor)
-                anchor, first, starts = anchor[keep], first[keep], starts[keep]
+                anchor, first, starts = anchor[keep].view(np.int64), first[keep], starts[keep]
+                cuts = zip(first.tolist(), (first + starts + length - 1).tolist())
+                found = [data[a:b].tobytes() for a, b in cuts]
+                if bodies:
+                    once = {(a, _digest(body)): body for a, body in zip(anchor.tolist(), found)}
+                    columns = [pa.array([a for a, _ in once], pa.int64()), pa.array([d for _, d in once], pa.int64())]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(once.values(), pa.binary())], ["anchor", "stretch", "body"])
+                    continue
                 text = np.searchsorted(offsets, first, "right") - 1
-                digest, bodies, seen = np.zeros(len(first), np.int64), [], set()
-                for k, (a, n) in enumerate(zip(first.tolist(), starts.tolist())):
-                    body = data[a : a + n + length - 1].tobytes()
-                    digest[k] = int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), "little", signed=True)
-                    bodies.append(None if digest[k] in seen else body)
-                    seen.add(digest[k])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(anchor.view(np.int64)),
-                        pa.array(digest),
-                        pa.array(ids[text].astype(np.int64)),
-                        pa.array(first - offsets[text]),
-                        pa.array(starts.astype(np.int32)),
-                        pa.array(bodies, pa.binary()),
-                    ],
-                    ["anchor", "stretch", "id", "start", "starts", "body"],
-                )
+                columns = [anchor, np.array([_digest(body) for body in found], np.int64), ids[text].astype(np.int64)]
+                columns += [first - offsets[text], starts.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "stretch", "id", "start", "starts"])
 
     return run
 
@@ -256,8 +253,7 @@ def _deal_again(length: int, piece: int):
                 for finer, first, starts in _anchored(data, np.array([len(data)]), length, piece):
                     for a, at, n in zip(finer.view(np.int64).tolist(), first.tolist(), starts.tolist()):
                         part = body[at : at + n + length - 1]
-                        key = hashlib.blake2b(part, digest_size=8).digest()
-                        rows.append((anchor, stretch, at, a, int.from_bytes(key, "little", signed=True), n, count, part))
+                        rows.append((anchor, stretch, at, a, _digest(part), n, count, part))
             columns = list(zip(*rows)) or [[]] * 8
             kinds = [pa.int64()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
             names = ["whole_anchor", "whole", "shift", "anchor", "stretch", "starts", "n", "body"]
@@ -266,15 +262,21 @@ def _deal_again(length: int, piece: int):
     return run
 
 
-def _repeated(stretches: DataFrame, length: int, level: int) -> DataFrame:
-    """``(anchor, stretch, repeated)`` of counted stretches; repeated holds ranges of starts."""
+def _repeated(stretches: DataFrame, bodies: Callable[[DataFrame], DataFrame], length: int, level: int) -> DataFrame:
+    """``(anchor, stretch, repeated)`` of counted stretches; repeated holds ranges of starts.
+
+    ``bodies`` gives the texts of the stretches of some anchors. An anchor with one
+    kind of stretch needs none: all its strings repeat if the stretch does.
+    """
     sizes = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("places")).where("places > 1")
-    sized = stretches.join(sizes, "anchor")
+    sized = cut(stretches.join(sizes, "anchor"))
     everywhere = sized.where("kinds = 1").select(
         "anchor", "stretch", F.array(F.lit(0), F.col("starts").cast("int")).alias("repeated")
     )
+    sized = sized.where("kinds > 1")
+    sized = cut(sized.join(bodies(sized.select("anchor").distinct()), ["anchor", "stretch"]))
     last = level + 1 == len(PIECE_SHARES)
-    mixed = sized.where("kinds > 1" if last else f"kinds between 2 and {CROWDED}")
+    mixed = sized if last else sized.where(f"kinds <= {CROWDED}")
     compared = (
         mixed.select("anchor", "stretch", "starts", "n", "body")
         .repartition("anchor")
@@ -294,8 +296,10 @@ def _repeated(stretches: DataFrame, length: int, level: int) -> DataFrame:
             "whole_anchor long, whole long, shift long, anchor long, stretch long, starts int, n long, body binary",
         )
     )
-    finer = cuts.groupBy("anchor", "stretch").agg(F.first("starts").alias("starts"), F.sum("n").alias("n"), F.first("body").alias("body"))
-    parts = _repeated(cut(finer), length, level + 1)
+    finer = cut(
+        cuts.groupBy("anchor", "stretch").agg(F.first("starts").alias("starts"), F.sum("n").alias("n"), F.first("body").alias("body"))
+    )
+    parts = _repeated(finer.drop("body"), lambda _: finer.select("anchor", "stretch", "body"), length, level + 1)
     back = (
         cuts.drop("body", "n", "starts")
         .join(parts, ["anchor", "stretch"])
@@ -345,11 +349,15 @@ def remove_repeats(
     anchors = texts.select("text").mapInArrow(_anchors(length, piece), "anchor long, n long")
     again = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     wanted = build_filter(again, "anchor")
-    places = cut(texts.mapInArrow(_stretches(length, piece, wanted), _STRETCH + ", body binary"))
-    stretches = places.groupBy("anchor", "stretch").agg(
-        F.first("starts").alias("starts"), F.count("*").alias("n"), F.first("body", ignorenulls=True).alias("body")
-    )
-    repeated = _repeated(cut(stretches), length, 0).where(F.size("repeated") > 0)
+    places = cut(texts.mapInArrow(_stretches(length, piece, wanted, bodies=False), _PLACE))
+    stretches = places.groupBy("anchor", "stretch").agg(F.first("starts").alias("starts"), F.count("*").alias("n"))
+
+    def bodies(anchors: DataFrame) -> DataFrame:
+        found = _stretches(length, piece, build_filter(anchors, "anchor"), bodies=True)
+        texts_of = texts.mapInArrow(found, "anchor long, stretch long, body binary")
+        return texts_of.groupBy("anchor", "stretch").agg(F.first("body").alias("body"))
+
+    repeated = _repeated(cut(stretches), bodies, length, 0).where(F.size("repeated") > 0)
     cuts = cut(
         places.select("anchor", "stretch", "id", "start")
         .join(repeated, ["anchor", "stretch"])
