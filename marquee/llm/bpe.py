@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 NO_MERGE = np.int64(1) << 60
-KEPT_WORDS = 200_000
+KEPT_WORDS = 100_000
 """Words whose encoding a task remembers before it starts afresh."""
-_CELLS = 1 << 21
-_BATCH_CHARACTERS = 1 << 21
+_CELLS = 1 << 19
+_BATCH_CHARACTERS = 1 << 20
 
 
 def byte_letters() -> list[str]:

@@ -27,7 +27,7 @@ SEEDS_EACH = 2
 LEAST_WORDS = 8
 BATCH_BYTES = 16 << 20
 """Text of the items that are searched for at a time."""
-_CELLS = 1 << 21
+_CELLS = 1 << 19
 _U = np.uint64
 
 

@@ -37,7 +37,7 @@ PIECE_SHARES = (0.25, 0.6, 0.85, 0.97, 1.0)
 CROWDED = 2000
 """Different stretches of one anchor above which it is dealt out by longer pieces."""
 BLOCK_BYTES = 1 << 20
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 _U = np.uint64
 _PLACE = "anchor long, stretch long, id long, start long, starts int"
 

@@ -65,7 +65,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
-def slices(offsets: np.ndarray, most: int = 1 << 21):
+def slices(offsets: np.ndarray, most: int = 1 << 19):
     """Runs of consecutive texts of about ``most`` bytes (a longer text is a run of its own)."""
     n, i = len(offsets) - 1, 0
     while i < n:
