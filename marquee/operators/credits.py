@@ -96,9 +96,13 @@ def rated_credits(people: DataFrame, principals: DataFrame, titles: DataFrame, r
 
 
 def owner_titles(people: DataFrame, principals: DataFrame) -> DataFrame:
-    """Distinct (tconst, nconst) of eligible actors' credits of any category."""
-    actors = eligible_actor_rows(people).select("nconst")
-    return principals.select("tconst", "nconst").join(actors, "nconst").distinct()
+    """Distinct (tconst, nconst) of eligible actors' credits of any category.
+
+    Repeats go before the join: after it, they would have to meet by person, and
+    adaptive execution could not split the most credited person's partition.
+    """
+    actors = eligible_actor_rows(people).select("nconst").distinct()
+    return principals.select("tconst", "nconst").distinct().join(actors, "nconst")
 
 
 def named_acting_credits(people: DataFrame, principals: DataFrame) -> DataFrame:
@@ -113,7 +117,10 @@ def named_acting_credits(people: DataFrame, principals: DataFrame) -> DataFrame:
 
 def named_acting_titles(people: DataFrame, principals: DataFrame) -> DataFrame:
     """Distinct (tconst, costar, costar_name) of acting credits by people in the people table."""
-    return named_acting_credits(people, principals).distinct()
+    names = people.select(F.col("nconst").alias("costar"), F.col("primaryName").alias("costar_name")).distinct()
+    return acting_credits(principals).select("tconst", F.col("nconst").alias("costar")).distinct().join(names, "costar").select(
+        "tconst", "costar", "costar_name"
+    )
 
 
 def costar_pairs(people: DataFrame, principals: DataFrame) -> DataFrame:

@@ -11,15 +11,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import release_decade
 from marquee.operators.credits import acting_credits, owner_titles
-from marquee.session import checkpoint_dir
 from marquee.tables import Tables
 
 
@@ -53,53 +49,20 @@ def approx_rating_quantiles(titles: DataFrame, ratings: DataFrame, accuracy: int
     return q.select("titleType", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Per-task Misra-Gries summary with at most ``k`` counters, plus the task's row count.
-
-    Each Arrow batch is counted exactly and added to the counters; when more than
-    ``k`` remain, the (k+1)-th largest count is subtracted from all of them and the
-    non-positive ones dropped. A counter then undercounts by at most rows / (k + 1).
-    All steps are vectorised pandas operations on at most k + one batch of keys.
-    """
-    counts = pd.Series(dtype="int64")
-    total = 0
-    for pdf in batches:
-        total += len(pdf)
-        counts = counts.add(pdf["nconst"].value_counts(), fill_value=0)
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    keys = [str(x) for x in counts.index]
-    yield pd.DataFrame(
-        {
-            "nconst": keys + [None],
-            "approx_credits": [int(c) for c in counts.to_numpy()] + [total],
-            "is_total": [False] * len(keys) + [True],
-        }
-    )
-
-
-def approx_heavy_actors(principals: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_actors(principals: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """People holding at least ``share`` of all acting credits, from one bounded-memory pass.
 
-    Summed summaries undercount a person by at most T / (k + 1), where T is the
-    number of acting credits, so keeping counts >= (share - 1/(k+1)) * T returns
-    every person at or above ``share``, and none below ``share - 2/(k+1)``.
+    The sketch follows at most ``tracked`` people, far more than can hold such a
+    share. Its counts can be off by a few credits in ``tracked``, which the threshold
+    allows for, so nobody at or above ``share`` is missed.
     """
     acting = acting_credits(principals).select("nconst").where(F.col("nconst").isNotNull())
-    summaries = acting.mapInPandas(
-        lambda it: _misra_gries(it, k), "nconst string, approx_credits long, is_total boolean"
-    )
-    checkpoint_dir(principals.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.where("is_total").agg(F.sum("approx_credits")).first()[0] or 0
-    merged = (
-        summaries.where(~F.col("is_total"))
-        .groupBy("nconst")
-        .agg(F.sum("approx_credits").cast("bigint").alias("approx_credits"))
+    most = int(1 / share) * 2
+    sketch = acting.agg(F.expr(f"approx_top_k(nconst, {most}, {tracked})").alias("top"), F.count("*").alias("total"))
+    rows = sketch.select("total", F.explode("top").alias("top"))
+    return rows.where(F.col("top.count") >= (share - 4 / tracked) * F.col("total")).select(
+        F.col("top.item").alias("nconst"), F.col("top.count").cast("bigint").alias("approx_credits")
     )
-    threshold = (share - 1.0 / (k + 1)) * total
-    return merged.where((F.col("approx_credits") >= F.lit(threshold)) & (F.col("approx_credits") > 0))
 
 
 def stratified_title_sample(

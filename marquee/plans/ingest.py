@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import store_root
-from marquee.sources.delivered import file_audit, parse_dataset, quarantine_lines
+from marquee.sources.delivered import file_audit, lines_from_text_folder, parse_dataset, quarantine_lines
 from marquee.sources.store import VersionedTable, stable_name
 from marquee.tables import TABLE_OF_DATASET, TYPED_SCHEMAS, Tables
 
@@ -40,14 +40,18 @@ def write_typed(rows: DataFrame, dataset: str, path: str) -> int:
     table = VersionedTable(rows.sparkSession, path)
     if dataset != "title.basics":
         return table.write(rows.select(*cols))
-    new_rows = rows.select(*cols)
-    if table.exists():
-        types = rows.select(F.col("titleType").alias("_type")).distinct()
-        kept = table.read(STORED_TITLE_BASICS).join(
-            types, F.col("titleType").eqNullSafe(F.col("_type")), "left_anti"
-        )
-        new_rows = kept.select(*cols).unionByName(new_rows)
-    return table.write(new_rows, partition_by=["titleType"])
+    types = rows.select(F.col("titleType").alias("_type")).distinct()
+
+    def replace_types(current: DataFrame) -> DataFrame:
+        kept = current.join(types, F.col("titleType").eqNullSafe(F.col("_type")), "left_anti")
+        return kept.select(*cols).unionByName(rows.select(*cols))
+
+    return table.update(replace_types, STORED_TITLE_BASICS, partition_by=["titleType"])
+
+
+def ingest_text_folder(spark: SparkSession, text_folder: str, dataset: str, path: str) -> DataFrame:
+    """Load one dataset from delivered text files, plain or ``.gz``, into its table at ``path``."""
+    return ingest(lines_from_text_folder(spark, text_folder), dataset, path)
 
 
 def read_typed(spark: SparkSession, dataset: str, path: str) -> DataFrame:

@@ -131,7 +131,9 @@ def actor_hits(rated: DataFrame, k: int = 10, ties: str = "collapse") -> DataFra
         return hits_from_summary(rating_summary(rated), k)
     if ties != "keep":
         raise ValueError(f"ties must be 'collapse' or 'keep', not {ties!r}")
-    cand = rated.where(F.col("rating").isNotNull()).select("nconst", "tconst", "rating", "title").distinct()
+    # Dealt out by person and title first, so that the join below can split a hot title.
+    cand = rated.where(F.col("rating").isNotNull()).select("nconst", "tconst", "rating", "title")
+    cand = cand.repartition("nconst", "tconst").distinct()
     best = top_k_per_group(cand, ["nconst"], [F.desc("rating"), F.asc("tconst")], k)
     return collect_in_rank_order(best, ["nconst"], "rank", "title", "hits")
 

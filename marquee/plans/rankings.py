@@ -118,11 +118,11 @@ def write_ranking_report(lines: DataFrame, path: str) -> int:
     """
     from marquee.sources.store import VersionedTable
 
-    ordered = lines.orderBy(
+    ordered = lines.repartition(1).sortWithinPartitions(
         F.when(F.col("section") == "top_genres", 0).when(F.col("section") == "season_hits", 1).otherwise(2),
         "position",
     )
-    return VersionedTable(lines.sparkSession, path).write(ordered.select("line").coalesce(1), fmt="text")
+    return VersionedTable(lines.sparkSession, path).write(ordered.select("line"), fmt="text")
 
 
 # Entry points over a folder of tables.

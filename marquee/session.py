@@ -66,4 +66,7 @@ def store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_ROOT_KEY, None)
     if root:
         return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.master.startswith("local[") and sc.master != "local" and not sc.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"set {STORE_ROOT_KEY} or spark.sql.warehouse.dir to a folder that all machines share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marquee"

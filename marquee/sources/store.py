@@ -6,10 +6,12 @@ plan has read it, so merges never overwrite in place. Each write goes to a fresh
 every task has committed, and readers take the newest version that has it. The
 previous version therefore stays readable until the new one is complete.
 
-Writers take a lock so only one writes at a time. A lock is a small file named for
-its writer; a writer proceeds only if its lock is the oldest live one, otherwise
-it removes its own lock and fails. Locks older than ``lock_ttl_seconds`` belong to
-writers that died and are ignored (never deleted: they are not ours).
+Writers need no lock. Each writes to a folder of its own and then renames it to the
+next version, which the file system does for one writer only. A writer that changes
+the current content (``update``) starts again from the newer version if another one
+came first, so no change is lost, whatever the writers' clocks say and however long
+they take. The file system's rename of a folder must be atomic, as on HDFS and local
+disks.
 
 File-system calls go through the Hadoop ``FileSystem`` of the session, so the same
 code works on HDFS, object stores and local folders.
@@ -19,16 +21,16 @@ from __future__ import annotations
 
 import hashlib
 import re
-import time
 import uuid
-from contextlib import contextmanager
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "version="
 _VERSION_RE = re.compile(r"^version=(\d+)$")
-LOCK_PREFIX = "_lock-"
+ATTEMPT_PREFIX = "_attempt-"
 
 
 def stable_name(text: str) -> str:
@@ -42,6 +44,7 @@ class _Fs:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -51,28 +54,34 @@ class _Fs:
     def exists(self, name: str | None = None) -> bool:
         return bool(self._fs.exists(self.child(name) if name else self._path))
 
-    def mkdirs(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def list_names(self) -> list[tuple[str, int]]:
         if not self._fs.exists(self._path):
             return []
         return [(st.getPath().getName(), int(st.getModificationTime())) for st in self._fs.listStatus(self._path)]
 
-    def create_new(self, name: str) -> bool:
-        return bool(self._fs.createNewFile(self.child(name)))
+    def rename_new(self, name: str, new_name: str) -> bool:
+        """Rename a folder in one step; False, with nothing changed, if the new name is taken."""
+        files = self._jvm.org.apache.hadoop.fs
+        context = files.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        options = self._gateway.new_array(files.Options.Rename, 0)
+        try:
+            context.rename(self.child(name), self.child(new_name), options)
+            return True
+        except Py4JJavaError:
+            if self.exists(new_name):
+                return False
+            raise
 
-    def delete_file(self, name: str) -> None:
-        self._fs.delete(self.child(name), False)
+    def delete_folder(self, name: str) -> None:
+        self._fs.delete(self.child(name), True)
 
 
 class VersionedTable:
     """A table folder holding numbered, complete versions."""
 
-    def __init__(self, spark: SparkSession, path: str, lock_ttl_seconds: int = 6 * 3600):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.lock_ttl_seconds = lock_ttl_seconds
 
     def _fs(self, sub: str | None = None) -> _Fs:
         return _Fs(self.spark, f"{self.path}/{sub}" if sub else self.path)
@@ -91,8 +100,8 @@ class VersionedTable:
         return [v for v in self.versions() if self._fs(self._version_dir(v)).exists("_SUCCESS")]
 
     def latest(self) -> int | None:
-        done = self.committed_versions()
-        return done[-1] if done else None
+        complete = (v for v in reversed(self.versions()) if self._fs(self._version_dir(v)).exists("_SUCCESS"))
+        return next(complete, None)
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -116,26 +125,6 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(v))
 
-    @contextmanager
-    def _writer_lock(self):
-        fs = self._fs()
-        fs.mkdirs()
-        mine = f"{LOCK_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex}"
-        if not fs.create_new(mine):
-            raise RuntimeError(f"could not create writer lock under {self.path}")
-        try:
-            now_ms = time.time() * 1000
-            live = sorted(
-                name
-                for name, mtime in fs.list_names()
-                if name.startswith(LOCK_PREFIX) and now_ms - mtime < self.lock_ttl_seconds * 1000
-            )
-            if live and live[0] != mine:
-                raise RuntimeError(f"another writer holds the lock on {self.path}: {live[0]}")
-            yield
-        finally:
-            fs.delete_file(mine)
-
     def write(
         self,
         df: DataFrame,
@@ -146,24 +135,56 @@ class VersionedTable:
     ) -> int:
         """Write ``df`` as the next version and return its number.
 
-        With ``sort_by``, rows are range-partitioned and sorted by that key, so each
-        file covers a key range and Parquet min/max statistics let a lookup by key
-        skip the other files. ``partition_by`` lays the version out in folders by
+        With ``sort_by``, each file is sorted by that key and carries a bloom filter on
+        it, so a lookup by key reads only the row groups that may hold it. Rows stay in
+        the partitions they come in, unless ``partitions`` asks for another number. ``partition_by`` lays the version out in folders by
         those columns. Nothing already written is touched: a version that a failed
         writer left without its commit marker keeps its number unused.
         """
-        with self._writer_lock():
-            existing = self.versions()
-            v = (existing[-1] + 1) if existing else 1
-            out = df
-            if sort_by is not None:
-                n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-                out = df.repartitionByRange(n, sort_by).sortWithinPartitions(sort_by)
-            writer = out.write.mode("errorifexists").format(fmt)
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.save(self.version_path(v))
-            return v
+        attempt = self._save(df, sort_by, partitions, fmt, partition_by)
+        while True:
+            version = self._next()
+            if self._fs().rename_new(attempt, self._version_dir(version)):
+                return version
+
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        schema: T.StructType,
+        sort_by: str | None = None,
+        partition_by: list[str] | None = None,
+    ) -> int:
+        """Write ``change(current content)`` as the next version and return its number.
+
+        If another writer commits in the meantime, the change is made again to what
+        that one wrote.
+        """
+        while True:
+            version = self._next()
+            attempt = self._save(change(self.read(schema)), sort_by, None, "parquet", partition_by)
+            if self._fs().rename_new(attempt, self._version_dir(version)):
+                return version
+            self._fs().delete_folder(attempt)
+
+    def _next(self) -> int:
+        existing = self.versions()
+        return existing[-1] + 1 if existing else 1
+
+    def _save(
+        self, df: DataFrame, sort_by: str | None, partitions: int | None, fmt: str, partition_by: list[str] | None
+    ) -> str:
+        """Write ``df`` to a new folder of its own and return the folder's name."""
+        attempt = f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+        out = df
+        if sort_by is not None:
+            out = (df.repartition(partitions, sort_by) if partitions else df).sortWithinPartitions(sort_by)
+        writer = out.write.mode("errorifexists").format(fmt)
+        if sort_by is not None:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{sort_by}", "true")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{self.path}/{attempt}")
+        return attempt
 
 
 def upsert_by_key(table: VersionedTable, rows: DataFrame, keys: list[str], schema: T.StructType) -> int:
@@ -172,9 +193,13 @@ def upsert_by_key(table: VersionedTable, rows: DataFrame, keys: list[str], schem
     Replaying the same rows gives the same table, which makes it a safe sink for
     micro-batches that may run again after a restart.
     """
-    current = table.read(schema).select(*schema.fieldNames())
-    kept = current.join(rows.select(*keys).distinct(), keys, "left_anti")
-    return table.write(kept.unionByName(rows.select(*schema.fieldNames())))
+    names = schema.fieldNames()
+
+    def merge(current: DataFrame) -> DataFrame:
+        kept = current.select(*names).join(rows.select(*keys).distinct(), keys, "left_anti")
+        return kept.unionByName(rows.select(*names))
+
+    return table.update(merge, schema)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

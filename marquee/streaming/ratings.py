@@ -76,9 +76,10 @@ def stream_latest_ratings(feed: DataFrame, out: str) -> None:
 def hourly_counts_stream(feed: DataFrame, lateness: str = "5 days") -> DataFrame:
     """Distinct events per (hour window, title), tolerating ``lateness`` on observation time."""
     events = feed.withWatermark("observed_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    return events.groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "tconst").agg(
-        F.count(F.lit(1)).alias("events")
-    )
+    # Grouped by the window itself: its start alone would lose the watermark, and finished
+    # windows would stay in the state for good.
+    counts = events.groupBy(F.window("observed_at", "1 hour").alias("window"), "tconst").agg(F.count(F.lit(1)).alias("events"))
+    return counts.select(F.col("window.start").alias("window_start"), "tconst", "events")
 
 
 def stream_hourly_counts(feed: DataFrame, out: str, lateness: str = "5 days") -> None:

@@ -15,8 +15,9 @@ be stale. Later batches are incremental:
    changed get their stored page with the new list. Both are upserted with the
    batch time; every other page stays as stored.
 
-The peer and peer-list tables are versioned state beside the page table, so a
-restart resumes from the last committed batch.
+The peer and peer-list tables are versioned state beside the page table. They are
+written after the pages: a batch that stopped in between finds the old lists when
+it runs again, sees the same decades change and writes the same pages.
 """
 
 from __future__ import annotations
@@ -129,19 +130,18 @@ class PageRefresh:
         kept_peers = old_peers.join(
             groups, (F.col("birthYear") == F.col("_by")) & F.col("name").eqNullSafe(F.col("_nm")), "left_anti"
         )
-        self.peers.write(kept_peers.unionByName(new_peers.select(*PEERS.fieldNames())))
+        peers = self._cut(kept_peers.unionByName(new_peers.select(*PEERS.fieldNames())))
         decades = touched.select(birth_decade("birthYear").alias("decade")).distinct()
         old_generation = self.generation.read(GENERATION)
-        ranked = generation_from_peers(self.peers.read(PEERS).join(decades, "decade", "left_semi"))
+        ranked = self._cut(generation_from_peers(peers.join(decades, "decade", "left_semi")))
         changed = (
             ranked.join(old_generation.withColumnRenamed("generation", "_old"), "decade", "left")
             .where(~F.col("generation").eqNullSafe(F.col("_old")))
             .select("decade")
         )
-        self.generation.write(
+        generation = self._cut(
             old_generation.join(decades, "decade", "left_anti").unionByName(ranked.select(*GENERATION.fieldNames()))
         )
-        generation = self.generation.read(GENERATION)
 
         # Whole new pages for touched actors; a new peer list for the rest of a changed decade.
         touched_summary = summary.join(touched.select("nconst"), "nconst", "left_semi")
@@ -169,6 +169,8 @@ class PageRefresh:
         rebuilt = self._cut(rebuilt)
         updates = with_stored_at(rebuilt, stamp).unionByName(with_stored_at(relisted, stamp))
         self.pages.table.write(merge_pages(current, updates), sort_by="nconst")
+        self.peers.write(peers)
+        self.generation.write(generation)
         self.built.write(built.unionByName(rebuilt.select("nconst")).distinct())
 
     def apply(self, batch: DataFrame) -> None:

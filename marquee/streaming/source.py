@@ -17,11 +17,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     A table written as a folder (``<name>.parquet/part-*.parquet``) is streamed file by
     file as parts land in it; a table kept as one file is streamed together with any
     ``<name>*.parquet`` files added beside it later. Files are taken in arrival order,
-    with the table's own schema.
+    with the table's own schema, however old they are: a late delivery keeps its
+    original modification time and still counts.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):

@@ -175,21 +175,13 @@ def test_sample_is_stratified_and_repeatable(spark, data_root, where):
             assert abs(kept[dec] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
 
 
-def test_misra_gries_bound_with_few_counters():
+def test_heavy_actors_with_few_tracked(spark):
     import random
 
-    import pandas as pd
-
-    from marquee.plans.approximate import _misra_gries
-
     rng = random.Random(5)
-    keys = ["hot"] * 3000 + ["warm"] * 800 + [f"k{rng.randrange(500)}" for _ in range(6000)]
+    keys = ["hot"] * 3000 + ["warm"] * 800 + [f"k{rng.randrange(5000)}" for _ in range(6000)]
     rng.shuffle(keys)
-    batches = [pd.DataFrame({"nconst": keys[i:i + 700]}) for i in range(0, len(keys), 700)]
-    out = next(_misra_gries(iter(batches), k=5))
-    total = int(out.loc[out.is_total, "approx_credits"].iloc[0])
-    est = dict(zip(out.loc[~out.is_total, "nconst"], out.loc[~out.is_total, "approx_credits"]))
-    assert total == len(keys) and len(est) <= 5
-    exact = pd.Series(keys).value_counts()
-    for key, c in exact.items():
-        assert exact[key] - total / 6 <= est.get(key, 0) <= c
+    credits = spark.createDataFrame([("t", k, "actor") for k in keys], "tconst string, nconst string, category string")
+    got = {r.nconst: r.approx_credits for r in AP.approx_heavy_actors(credits, share=0.05, tracked=200).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert all(abs(got[k] - n) <= 4 * len(keys) / 200 for k, n in (("hot", 3000), ("warm", 800)))

@@ -216,3 +216,22 @@ def test_text_folder_source(spark, scratch, sf0001):
     got = Counter(tuple(normalize(v) for v in r) for r in parse_dataset(lines, "title.ratings").collect())
     want = Counter(py_row("title.ratings", line) for line in data)
     assert got == want
+
+
+def test_text_files_with_odd_line_ends_headers_and_folders(spark, scratch):
+    import os
+
+    from marquee.plans.ingest import ingest_text_folder
+
+    folder = f"{scratch}/title.basics-archive/in"
+    os.makedirs(folder)
+    with open(f"{folder}/title.ratings.tsv", "w", newline="") as file:
+        # Made-up lines: an extra column in the header, and CRLF line ends.
+        file.write("tconst\taverageRating\tnumVotes\textra\r\ntt0000001\t5.5\t10\r\ntt0000002\t6.0\t7\r\n")
+    with open(f"{folder}/name.basics.tsv", "w", newline="") as file:
+        file.write("nconst\tprimaryName\tbirthYear\tdeathYear\tprimaryProfession\tknownForTitles\n")
+        file.write("nm0000001\tAnn\rLee\t1950\t\\N\tactor\ttt0000001\n")
+    rated = ingest_text_folder(spark, f"{scratch}/title.basics-archive", "title.ratings", f"{scratch}/odd-ratings").collect()
+    assert sorted((r.tconst, str(r.averageRating), r.numVotes) for r in rated) == [("tt0000001", "5.5", 10), ("tt0000002", "6.0", 7)]
+    people = ingest_text_folder(spark, f"{scratch}/title.basics-archive", "name.basics", f"{scratch}/odd-people").collect()
+    assert [(r.nconst, r.primaryName, r.birthYear) for r in people] == [("nm0000001", "Ann\rLee", 1950)]

@@ -125,3 +125,22 @@ def test_write_pages_reads_back_built_pages(spark, sf0001):
     )
     diff = page_diff(with_stored_at(stored), built)
     assert diff.count() == 0
+
+
+def test_export_of_chosen_ids_and_its_text_files(spark, sf0001):
+    from marquee.plans.page_jobs import run_export_pages_json
+
+    every = {r.nconst: r.json for r in run_export_pages_json(spark, sf0001).collect()}
+    one = sorted(every)[3]
+    assert [tuple(r) for r in run_export_pages_json(spark, sf0001, ids=one).collect()] == [(one, every[one])]
+    wanted = spark.createDataFrame([(one,), ("nm-unknown",), (one,)], "nconst string")
+    assert [tuple(r) for r in run_export_pages_json(spark, sf0001, ids=wanted).collect()] == [(one, every[one])]
+
+
+def test_ranking_report_lines_are_written_in_order(spark, scratch):
+    from marquee.plans.rankings import write_ranking_report
+
+    rows = [(s, p, f"{s} {p}") for s in ("top_actors", "season_hits", "top_genres") for p in (3, 1, 2)]
+    version = write_ranking_report(spark.createDataFrame(rows, "section string, position int, line string").repartition(5), f"{scratch}/report-order")
+    written = [r.value for r in spark.read.text(f"{scratch}/report-order/version={version:08d}").collect()]
+    assert written == [f"{s} {p}" for s in ("top_genres", "season_hits", "top_actors") for p in (1, 2, 3)]

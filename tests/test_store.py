@@ -1,13 +1,10 @@
-"""Versioned tables: complete versions only, one writer at a time, stale locks ignored."""
+"""Versioned tables: complete versions only, and no lost updates between writers."""
 
 from __future__ import annotations
 
 import os
-import time
 
-import pytest
-
-from marquee.sources.store import LOCK_PREFIX, VersionedTable, upsert_by_key
+from marquee.sources.store import VersionedTable, upsert_by_key
 
 
 def test_versions_and_incomplete_writes(spark, scratch):
@@ -24,21 +21,23 @@ def test_versions_and_incomplete_writes(spark, scratch):
     assert table.read().count() == 7
 
 
-def test_a_live_lock_of_another_writer_blocks(spark, scratch):
-    path = f"{scratch}/versioned-locked"
-    table = VersionedTable(spark, path)
-    table.write(spark.range(1))
-    other = f"{path}/{LOCK_PREFIX}{0:020d}-other"
-    with open(other, "w"):
-        pass
-    with pytest.raises(RuntimeError, match="another writer"):
-        table.write(spark.range(2))
-    assert table.read().count() == 1
-    # The same lock, once older than the time-to-live, no longer blocks and is left in place.
-    old = time.time() - 7 * 3600
-    os.utime(other, (old, old))
-    table.write(spark.range(2))
-    assert table.read().count() == 2 and os.path.exists(other)
+def test_interleaved_upserts_both_survive(spark, scratch):
+    schema = "k int, v string"
+    table = VersionedTable(spark, f"{scratch}/store-interleaved")
+    table.write(spark.createDataFrame([(1, "old"), (2, "old")], schema))
+    rows = spark.createDataFrame([(1, "first")], schema)
+    tries = []
+
+    def change(current):
+        # Another writer commits while this one is at work, once.
+        if not tries:
+            upsert_by_key(table, spark.createDataFrame([(2, "second")], schema), ["k"], rows.schema)
+        tries.append(1)
+        return current.join(rows, "k", "left_anti").unionByName(rows)
+
+    table.update(change, rows.schema)
+    assert len(tries) == 2
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "first"), (2, "second")]
 
 
 def test_upsert_by_key_is_idempotent(spark, scratch):

@@ -227,3 +227,52 @@ def test_streamed_tables_equal_the_batch_ingest(spark, sf001):
         got = Counter(normalize(tuple(r)) for r in SI.read_streamed_table(spark, out, ds).collect())
         want = Counter(normalize(tuple(r)) for r in parse_dataset(lines, ds).select(*cols).collect())
         assert got == want
+
+
+def test_a_file_with_an_old_date_still_counts(spark, scratch, sf001):
+    import os
+    import time
+
+    from marquee.sources.store import VersionedTable
+
+    feed = pq.read_table(f"{sf001}/rating_feed.parquet")
+    folder, out = f"{scratch}/feed-late-file", f"{scratch}/feed-late-file-out"
+    os.makedirs(folder)
+    half = feed.num_rows // 2
+    pq.write_table(feed.slice(0, half), f"{folder}/rating_feed.parquet")
+    SR.stream_latest_ratings(table_stream(spark, folder, "rating_feed"), out)
+    pq.write_table(feed.slice(half), f"{folder}/rating_feed-late.parquet")
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(f"{folder}/rating_feed-late.parquet", (ten_days_ago, ten_days_ago))
+    SR.stream_latest_ratings(table_stream(spark, folder, "rating_feed"), out)
+    assert_same_rows(VersionedTable(spark, f"{out}/latest").read(SR.LATEST), LATEST_RATINGS_SQL, sf001)
+
+
+def test_page_refresh_stopped_between_its_writes(spark, scratch, sf001, monkeypatch):
+    import os
+
+    from marquee.functions.columns import REPORT_YEAR
+    from marquee.sources.store import VersionedTable
+
+    feed = pq.read_table(f"{sf001}/rating_feed.parquet")
+    folder, out = f"{scratch}/refresh-stopped", f"{scratch}/refresh-stopped-out"
+    os.makedirs(folder)
+    pq.write_table(feed.slice(0, 200), f"{folder}/rating_feed.parquet")
+    tables = Tables(spark, sf001)
+    SF.stream_page_refresh(table_stream(spark, folder, "rating_feed"), tables, out, REPORT_YEAR)
+    pq.write_table(feed.slice(200), f"{folder}/rating_feed-rest.parquet")
+    write = VersionedTable.write
+
+    def stop(self, df, **options):
+        if self.path.endswith("/peers"):
+            raise RuntimeError("stopped for the test")
+        return write(self, df, **options)
+
+    monkeypatch.setattr(VersionedTable, "write", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        SF.stream_page_refresh(table_stream(spark, folder, "rating_feed"), tables, out, REPORT_YEAR)
+    monkeypatch.setattr(VersionedTable, "write", write)
+    pages = SF.stream_page_refresh(table_stream(spark, folder, "rating_feed"), tables, out, REPORT_YEAR).read()
+    whole = SF.stream_page_refresh(table_stream(spark, folder, "rating_feed"), tables, f"{out}-whole", REPORT_YEAR).read()
+    rows = lambda df: Counter(tuple(normalize(v) for v in r) for r in df.select(*PAGE_COLUMNS).collect())
+    assert rows(pages) == rows(whole)
