@@ -15,6 +15,7 @@ makes a lost executor's half-written files vanish.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-FILE_TOKENS = 1 << 21
+FILE_TOKENS = 1 << 20
 BLOCK_TOKENS = 1 << 16
 LANES = 64
 SCALE_BITS = 20
@@ -118,6 +119,8 @@ def decode_file(payload: bytes, only: range | None = None) -> np.ndarray:
 
 def _encode(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark's tasks are the parallelism; threads within one would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json.value)
@@ -181,17 +184,24 @@ def write_token_files(
     )
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, keys, sizes, payload in zip(*(batch.column(k) for k in range(4))):
-            ids = decode_file(payload.as_py())
-            ends = np.cumsum([0, *sizes.as_py()])
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int64)))
-            sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [keys.values, pa.array(ends[:-1] + first.as_py()), pa.array(np.diff(ends)), pa.array(sums, pa.int64()), lists],
-                ["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
-            )
+def _decode(with_ids: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, keys, sizes, payload in zip(*(batch.column(k) for k in range(4))):
+                ids = decode_file(payload.as_py())
+                ends = np.cumsum([0, *sizes.as_py()])
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(ends[:-1], ends[1:])]
+                columns = {
+                    "doc_id": keys.values,
+                    "start": pa.array(ends[:-1] + first.as_py()),
+                    "n_tokens": pa.array(np.diff(ends)),
+                    "ids_crc32": pa.array(sums, pa.int64()),
+                }
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int64)))
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return run
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -206,7 +216,5 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("part", "number", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
     placed = files.join(starts, ["part", "number"])
-    decoded = placed.select("start", "doc_ids", "sizes", "payload").mapInArrow(
-        _decode, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<long>"
-    )
-    return decoded if with_ids else decoded.drop("ids")
+    columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
+    return placed.select("start", "doc_ids", "sizes", "payload").mapInArrow(_decode(with_ids), columns)
