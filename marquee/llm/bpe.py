@@ -17,16 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.wordcache import WordCache, gather
+
 WORD_END = "</w>"
 NO_MERGE = np.int64(1) << 60
-KEPT_WORDS = 100_000
-"""Words whose encoding a task remembers before it starts afresh."""
 _CELLS = 1 << 19
-_BATCH_CHARACTERS = 1 << 20
 
 
 def byte_letters() -> list[str]:
@@ -115,6 +115,17 @@ class WordBpe:
                     out[k] = ids
         return out
 
+    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and how many each has; a word they share is merged once."""
+        split = [self.words(text) for text in texts]
+        number: dict[str, int] = {}
+        order = np.array([number.setdefault(word, len(number)) for words in split for word in words], np.int64)
+        found = self.encode_words(list(number))
+        ends = np.cumsum([0, *map(len, found)])
+        ids, sizes = gather(np.concatenate([np.zeros(0, np.int32), *found]), ends, order)
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        return ids, np.diff(before[np.cumsum([0, *map(len, split)])])
+
     def _merge(self, words: list[bytes], leaves: int) -> list[np.ndarray]:
         n = len(words)
         size = np.array([len(w) for w in words])
@@ -164,60 +175,16 @@ class WordBpe:
         return np.split(symbol[:, :leaves][kept].astype(np.int32), np.cumsum(kept.sum(axis=1))[:-1])
 
 
-class _Memory:
-    """Encodings of the words a task has met: one flat list of ids, and each word's tokens as text."""
-
-    def __init__(self, bpe: WordBpe):
-        self.bpe = bpe
-        self.clear()
-
-    def clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.text: list[str] = []
-        self.ids = np.zeros(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.number) > KEPT_WORDS:
-            self.clear()
-        fresh = [w for w in words if w not in self.number]
-        if fresh:
-            found = self.bpe.encode_words(fresh)
-            tokens = self.bpe.tokens
-            self.text += [" ".join([tokens[i] for i in ids.tolist()]) for ids in found]
-            self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh))))
-            self.ids = np.concatenate([self.ids, *found])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])])
-
-    def encode(self, words: list[str]) -> tuple[np.ndarray, str]:
-        numbers = [self.number[w] for w in words]
-        at = np.array(numbers, np.int64)
-        start, count = self.ends[at], self.ends[at + 1] - self.ends[at]
-        place = np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
-        return self.ids[place], " ".join([self.text[k] for k in numbers])
-
-
 def _encode(shared):
-    def flush(keys: list, rows: list[tuple[np.ndarray, str]], kind: pa.DataType) -> pa.RecordBatch:
-        ends = np.concatenate([[0], np.cumsum([len(ids) for ids, _ in rows])]).astype(np.int32)
-        ids = pa.array(np.concatenate([ids for ids, _ in rows]))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys, kind), pa.ListArray.from_arrays(pa.array(ends), ids), pa.array([text for _, text in rows], pa.string())],
-            ["doc_id", "ids", "decoded"],
-        )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _Memory(shared.value)
+        cache, tokens = WordCache(shared.value.encode_texts), pa.array(shared.value.tokens)
         for batch in batches:
-            held, size = [], 0
-            for k, text in enumerate(batch.column(1)):
-                words = memory.bpe.words(text.as_py() or "")
-                held.append((batch.column(0)[k].as_py(), words))
-                size += len(words) * 6
-                if size > _BATCH_CHARACTERS or k + 1 == len(batch):
-                    memory.learn({w for _, words in held for w in words})
-                    yield flush([key for key, _ in held], [memory.encode(words) for _, words in held], batch.column(0).type)
-                    held, size = [], 0
+            for keys, ids, ends in cache.encode_batch(batch.column(0), batch.column(1)):
+                ends = pa.array(ends.astype(np.int32))
+                decoded = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(pa.array(ids))), " ")
+                yield pa.RecordBatch.from_arrays(
+                    [keys, pa.ListArray.from_arrays(ends, pa.array(ids)), decoded], ["doc_id", "ids", "decoded"]
+                )
 
     return run
 

@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.wordcache import WordCache
+
 FILE_TOKENS = 1 << 20
 BLOCK_TOKENS = 1 << 16
 LANES = 64
@@ -126,6 +129,13 @@ def _encode(tokenizer_json, end_id: int):
         tokenizer = Tokenizer.from_str(tokenizer_json.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a. b")] if tokenizer.pre_tokenizer else []
+
+        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(found), np.int64), np.fromiter(map(len, found), np.int64)
+
+        cache = WordCache(encode, by_word=pieces == ["a", ".", "b"])
         part, number = TaskContext.get().partitionId(), 0
         keys, rows, held = [], [], 0
 
@@ -142,14 +152,14 @@ def _encode(tokenizer_json, end_id: int):
             )
 
         for batch in batches:
-            for a in range(0, len(batch), 64):
-                some = batch.slice(a, 64)
-                texts = [text or "" for text in some.column(1).to_pylist()]
-                found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                for key, encoding in zip(some.column(0).to_pylist(), found):
+            for names, ids, ends in cache.encode_batch(batch.column(0), batch.column(1)):
+                # Every document gets its end id behind its own ids.
+                ids = np.insert(ids, ends[1:], end_id).astype(np.uint32)
+                ends += np.arange(len(ends))
+                for key, begin, end in zip(names.to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
                     keys.append(key)
-                    rows.append(np.array([*encoding.ids, end_id], np.uint32))
-                    held += len(rows[-1])
+                    rows.append(ids[begin:end])
+                    held += end - begin
                     if held >= FILE_TOKENS:
                         yield close()
                         keys, rows, held, number = [], [], 0, number + 1
