@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -120,22 +121,44 @@ def decode_file(payload: bytes, only: range | None = None) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _encode(tokenizer_json, end_id: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark's tasks are the parallelism; threads within one would only hold more memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a. b")] if tokenizer.pre_tokenizer else []
+@lru_cache(maxsize=1)
+def _word_cache(tokenizer_json: str) -> WordCache:
+    """The words known to this Python worker, which serves many tasks one after the other."""
+    # Spark's tasks are the parallelism; threads within one would only hold more memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode_each(words: list[str]) -> tuple[list[int], list[int]]:
+        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return list(chain.from_iterable(found)), list(map(len, found))
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [], []
+        for a in range(0, len(words), 2000):
+            some = words[a : a + 2000]
+            together = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            if None in together.word_ids or any(token in word for token in added for word in some):
+                more, lengths = encode_each(some)
+            else:
+                more, lengths = together.ids, np.bincount(np.array(together.word_ids, np.int64), minlength=len(some))
+            ids.append(np.array(more, np.int64))
+            sizes.append(np.array(lengths, np.int64))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a. b")] if tokenizer.pre_tokenizer else []
+    if pieces == ["a", ".", "b"]:
+        return WordCache(encode)
+    return WordCache(lambda texts: tuple(np.array(x, np.int64) for x in encode_each(texts)), by_word=False)
 
-        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(found), np.int64), np.fromiter(map(len, found), np.int64)
 
-        cache = WordCache(encode, by_word=pieces == ["a", ".", "b"])
+def _encode(tokenizer_json, end_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = _word_cache(tokenizer_json.value)
         part, number = TaskContext.get().partitionId(), 0
         keys, rows, held = [], [], 0
 

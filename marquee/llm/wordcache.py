@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 from marquee.llm.texthash import slices, text_buffer
 
-KEPT_CHARACTERS = 4_000_000
-"""Characters of words that a task remembers before it starts afresh."""
+KEPT_CHARACTERS = 8_000_000
+"""Characters of words a worker remembers before it starts afresh."""
 LETTER_THEN_STOP = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
 """Only letters that stay single letters when a vocabulary normalises them."""
 

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,6 +42,20 @@ def test_documents_come_back_in_id_order(spark, scratch, monkeypatch):
         start += len(ids)
 
 
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_are_those_of_the_library(vocabulary):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), encoding="utf-8") as file:
+        spec = file.read()
+    texts = [
+        None, "", "  ", "a.b", "it's. don't.'ve", "a\n\nb \t.a", "<|endoftext|>.", "x<|endoftext|>y <|ENDOFTEXT|>", "ΑΣ. ΑΣ",
+        "e\u0301. \u0301a.\u0301", "a\x1cb.c", "1.2 a1.b...!?", "\u3000x\u00a0y", "İ.I ǅ.ß!", "word " * 5000,
+    ]
+    library = Tokenizer.from_str(spec)
+    ids, ends = token_files._word_cache(spec).encode(pa.array(texts))
+    for text, begin, end in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[begin:end].tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)[:60]
+
+
 def test_no_rows(spark, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         spec = file.read()
