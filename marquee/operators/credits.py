@@ -1,7 +1,7 @@
 """Filters and joins over titles, ratings, credits and people.
 
 These are the building blocks every catalogue query is made of. Each takes and
-returns DataFrames; no function collects or counts.
+returns DataFrames; only the pair queries count, to find titles with a large cast.
 
 Join order matters at scale: the filtered, smaller side is formed first and the
 big credits table meets it once per key. Joins are plain equi-joins, so adaptive
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import has_acting_profession, is_acting_credit, release_decade
+from marquee.operators.casts import pair_by_title
 
 
 def acting_credits(principals: DataFrame) -> DataFrame:
@@ -134,5 +135,5 @@ def costar_pairs(people: DataFrame, principals: DataFrame) -> DataFrame:
     """
     owners = owner_titles(people, principals)
     costars = named_acting_credits(people, principals)
-    pairs = owners.join(costars, "tconst").where(F.col("nconst") != F.col("costar"))
+    pairs = pair_by_title(owners, costars, "nconst", "costar", principals).where(F.col("nconst") != F.col("costar"))
     return pairs.select("nconst", "costar", "costar_name").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import is_acting_credit
 from marquee.functions.ranking import top_k_per_group
+from marquee.operators.casts import pair_by_title
 from marquee.operators.credits import acting_credits, decade_genres
 from marquee.tables import Tables
 
@@ -123,7 +124,7 @@ def shared_title_counts(principals: DataFrame) -> DataFrame:
     m = acting_memberships(principals)
     a = m.select("tconst", F.col("nconst").alias("nconst_a"))
     b = m.select("tconst", F.col("nconst").alias("nconst_b"))
-    pairs = a.join(b, "tconst").where(F.col("nconst_a") < F.col("nconst_b"))
+    pairs = pair_by_title(a, b, "nconst_a", "nconst_b", principals).where(F.col("nconst_a") < F.col("nconst_b"))
     return pairs.groupBy("nconst_a", "nconst_b").agg(F.count(F.lit(1)).alias("shared_titles"))
 
 

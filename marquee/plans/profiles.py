@@ -32,6 +32,7 @@ from marquee.functions.columns import (
     weighted_mean_5,
 )
 from marquee.functions.ranking import collect_in_rank_order, top_k_per_group
+from marquee.operators.casts import pair_by_title
 from marquee.operators.credits import (
     costar_pairs,
     eligible_actors,
@@ -104,7 +105,7 @@ def actor_friends(people: DataFrame, principals: DataFrame, only: DataFrame | No
         owners = owners.join(only.select("nconst").distinct(), "nconst", "left_semi")
     costars = named_acting_credits(people, principals).where(F.col("costar_name").isNotNull())
     names = (
-        owners.join(costars, "tconst")
+        pair_by_title(owners, costars, "nconst", "costar", principals)
         .where(F.col("nconst") != F.col("costar"))
         .select("nconst", F.col("costar_name").alias("friend"))
         .distinct()
