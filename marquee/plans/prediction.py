@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import is_acting_credit
-from marquee.session import store_root
+from marquee.session import checkpoint_dir, store_root
 from marquee.sources.store import VersionedTable, stable_name
 from marquee.tables import Tables
 
@@ -73,7 +73,9 @@ def predict_ratings(
     labels = ratings.where(F.col("averageRating").isNotNull()).groupBy("tconst").agg(
         F.first(F.col("averageRating").cast("double")).alias("label")
     )
-    data = title_features(titles, principals).join(labels, "tconst", "left")
+    # Fitting passes over the features many times, so their joins run once.
+    checkpoint_dir(titles.sparkSession)
+    data = title_features(titles, principals).join(labels, "tconst", "left").checkpoint()
     train = data.where(F.col("label").isNotNull() & ~in_holdout())
     holdout = data.where(F.col("label").isNotNull() & in_holdout())
     pipeline = Pipeline(

@@ -182,10 +182,10 @@ def generation_from_peers(peers: DataFrame, k: int = 10, ties: str = "collapse",
     elif ties != "keep":
         raise ValueError(f"ties must be 'collapse' or 'keep', not {ties!r}")
     best = top_k_per_group(peers, ["decade"], [F.desc("mean_rating"), F.asc("_key")], k)
-    out = collect_in_rank_order(best, ["decade"], "rank", "name", "generation")
-    if with_ids:
-        out = out.join(collect_in_rank_order(best, ["decade"], "rank", "_key", "ids"), "decade")
-    return out
+    if not with_ids:
+        return collect_in_rank_order(best, ["decade"], "rank", "name", "generation")
+    both = collect_in_rank_order(best, ["decade"], "rank", F.struct("name", "_key"), "peers")
+    return both.select("decade", F.col("peers.name").alias("generation"), F.col("peers._key").alias("ids"))
 
 
 def generation_top(rated: DataFrame, k: int = 10, ties: str = "collapse", identity: str = "name") -> DataFrame:

@@ -217,6 +217,8 @@ def file_audit(lines: DataFrame) -> DataFrame:
     # Line-by-line check of each candidate against its group's earliest file.
     mine = data.select("file_path", "line_no", "line").join(cand, "file_path")
     theirs = data.select(F.col("file_path").alias("_canon"), "line_no", F.col("line").alias("_their"))
+    # Only files that others may copy are worth moving line by line.
+    theirs = theirs.join(cand.select("_canon").distinct(), "_canon", "left_semi")
     mismatched = (
         mine.join(theirs, ["_canon", "line_no"], "left")
         .where(~F.col("line").eqNullSafe(F.col("_their")))
