@@ -1,10 +1,10 @@
 """Finding benchmark passages in training texts, also edited or paraphrased ones.
 
-Comparing every text with every item is out of the question, so a match needs a seed:
-a few words in a row that both share. Each item contributes the seeds that are rarest
-in the corpus, some from every stretch of it, so common phrases start no comparison
-and an edit in one place leaves the others. Around each seed the item is aligned with
-the text, word by word, by the Smith-Waterman method.
+Comparing every text with every item is out of the question, so a match needs seeds:
+two words in a row that both share. Shared words that are not next to each other have an
+edit between them, so an alignment whose score (shared words less edits) is s holds at
+least s - 1 seeds. Only where a text has that many of an item's seeds close together is
+the item aligned with it, word by word, by the Smith-Waterman method. This loses no match.
 
 Items are handed to the tasks in batches of bounded size; the texts never move.
 """
@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.texthash import Words, mix, slices, text_buffer, unpunctuated
 
-SEED_WORDS = 3
-STRETCH = 6
-"""Of this many seeds in a row, an item uses the SEEDS_EACH rarest."""
-SEEDS_EACH = 2
+SEED_WORDS = 2
 LEAST_WORDS = 8
 BATCH_BYTES = 16 << 20
 """Text of the items that are searched for at a time."""
@@ -32,9 +29,9 @@ _U = np.uint64
 
 
 class _Items:
-    """Words and seeds of a batch of items."""
+    """Words and seeds of a batch of items, and how many of the seeds a match has at least."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array):
+    def __init__(self, ids: np.ndarray, texts: pa.Array, least_share: float):
         data, offsets = text_buffer(texts)
         words = Words(unpunctuated(data), offsets)
         self.ids, self.first, self.words = ids, words.first, words.hashes
@@ -42,21 +39,24 @@ class _Items:
         size = np.diff(words.first)[words.text] if len(words.text) else np.zeros(0, np.int64)
         place = np.arange(len(words.hashes))
         inside = (place + SEED_WORDS <= words.first[1:][words.text]) & (size >= LEAST_WORDS)
-        self.at, self.owner, self.seeds = place[inside], words.text[inside], seeds[inside]
-
-    def keep_rare(self, frequency: dict[int, int]) -> None:
-        """Keep the SEEDS_EACH seeds of each stretch that the corpus holds least often."""
-        count = np.array([frequency.get(s, 0) for s in self.seeds.view(np.int64).tolist()], np.int64)
-        stretch = (self.at - self.first[self.owner]) // STRETCH
-        order = np.lexsort((self.at, count, stretch, self.owner))
-        key = np.stack([self.owner[order], stretch[order]], 1)
-        fresh = np.ones(len(order), bool)
-        fresh[1:] = (key[1:] != key[:-1]).any(axis=1)
-        start = np.flatnonzero(fresh)
-        rank = np.arange(len(order)) - np.repeat(start, np.diff(np.append(start, len(order))))
-        rare = order[(rank < SEEDS_EACH) & (count[order] > 0)]
-        rare = rare[np.argsort(self.seeds[rare], kind="stable")]
-        self.at, self.owner, self.seeds = self.at[rare], self.owner[rare], self.seeds[rare]
+        self._keep_rare(place[inside], words.text[inside], seeds[inside], least_share)
+
+    def _keep_rare(self, at: np.ndarray, owner: np.ndarray, seeds: np.ndarray, least_share: float) -> None:
+        """Leave out seeds that many items share, half as many per item as a match must have.
+
+        A match then still has the other half, and common phrases start few comparisons.
+        """
+        size = np.diff(self.first)
+        least = np.ceil(least_share * size).astype(np.int64)
+        self.edits = size - least
+        needed = np.maximum(least - 1, 1)
+        _, kind, count = np.unique(seeds, return_inverse=True, return_counts=True)
+        order = np.lexsort((at, -count[kind], owner))
+        rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+        rare = order[rank >= (needed // 2)[owner[order]]]
+        rare = rare[np.argsort(seeds[rare], kind="stable")]
+        self.needed = needed - needed // 2
+        self.at, self.owner, self.seeds = at[rare], owner[rare], seeds[rare]
 
 
 def _seeds(words: Words) -> np.ndarray:
@@ -80,22 +80,6 @@ def _hits(words: Words, sorted_seeds: np.ndarray) -> np.ndarray:
     return maybe[maybe + SEED_WORDS <= words.first[1:][words.text[maybe]]]
 
 
-def _frequencies(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = np.unique(shared.value.seeds)
-        total = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            data, offsets = text_buffer(batch.column(0))
-            for i, j in slices(offsets):
-                words = Words(unpunctuated(data[offsets[i] : offsets[j]]), offsets[i : j + 1] - offsets[i])
-                found = _seeds(words)[_hits(words, seeds)] if len(seeds) else seeds
-                np.add.at(total, np.searchsorted(seeds, found), 1)
-        held = total > 0
-        yield pa.RecordBatch.from_arrays([pa.array(seeds[held].view(np.int64)), pa.array(total[held])], ["seed", "n"])
-
-    return run
-
-
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of ``item`` in each row of ``windows``: its score and last column.
 
@@ -143,34 +127,43 @@ def _search(shared, least_share: float):
 
 
 def _aligned(items: _Items, words: Words) -> Iterator[tuple[int, int, int, int]]:
-    """(item, text, score, last word) of every alignment that a seed starts."""
+    """(item, text, score, last word) of every alignment that has enough seeds."""
     hits = _hits(words, items.seeds)
     seeds = _seeds(words)[hits]
     low, high = np.searchsorted(items.seeds, seeds), np.searchsorted(items.seeds, seeds, "right")
     count = high - low
+    if not count.sum():
+        return
     seed = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
     hit = np.repeat(hits, count)
-    item = items.owner[seed]
-    size = np.diff(items.first)[item]
-    slack = size // 4 + 4
-    # Seeds of one item at about the same offset lie in one window.
+    item, text = items.owner[seed], words.text[hit]
+    # Where the item would begin. Within one alignment this shifts by one per extra or missing word.
     begin = hit - (items.at[seed] - items.first[item])
-    window = np.stack([item, words.text[hit], begin // slack], 1)
-    _, pick = np.unique(window, axis=0, return_index=True)
+    order = np.lexsort((begin, text, item))
+    item, text, begin = item[order], text[order], begin[order]
+    fresh = np.append(True, (item[1:] != item[:-1]) | (text[1:] != text[:-1]))
+    span = begin.max() - begin.min() + items.edits.max() + 1
+    line = np.cumsum(fresh) * span + begin - begin.min()
+    near = np.searchsorted(line, line + items.edits[item], "right") - np.arange(len(line))
+    pick = np.flatnonzero(near >= items.needed[item])
+    # Beginnings that lie close together share one window.
+    slack = np.diff(items.first) // 4 + 4
+    window = np.stack([item[pick], text[pick], begin[pick] // slack[item[pick]]], 1)
+    _, first = np.unique(window, axis=0, return_index=True)
+    pick = pick[first]
     padded = np.append(words.hashes, _U(0))
     for k in np.unique(item[pick]):
         own = items.words[items.first[k] : items.first[k + 1]]
         mine = pick[item[pick] == k]
-        margin = 2 * slack[mine[0]]
-        step = max(1, _CELLS // (len(own) + 2 * margin))
+        width = len(own) + 2 * items.edits[k] + slack[k]
+        step = max(1, _CELLS // width)
         for a in range(0, len(mine), step):
             some = mine[a : a + step]
-            text = words.text[hit[some]]
-            place = (begin[some] - margin)[:, None] + np.arange(len(own) + 2 * margin)
-            outside = (place < words.first[text][:, None]) | (place >= words.first[text + 1][:, None])
+            place = (begin[some] - items.edits[k])[:, None] + np.arange(width)
+            outside = (place < words.first[text[some]][:, None]) | (place >= words.first[text[some] + 1][:, None])
             score, end = align(own, padded[np.where(outside, len(words.hashes), place)])
-            last = place[np.arange(len(some)), end] - words.first[text]
-            yield from zip([int(k)] * len(some), text.tolist(), score.tolist(), last.tolist())
+            last = place[np.arange(len(some)), end] - words.first[text[some]]
+            yield from zip([int(k)] * len(some), text[some].tolist(), score.tolist(), last.tolist())
 
 
 def benchmark_matches(
@@ -200,15 +193,7 @@ def benchmark_matches(
     batches, matches = max(1, -(-size // BATCH_BYTES)), None
     for k in range(batches):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == k).toArrow()
-        part = _Items(own.column("item_id").to_numpy(), own.column("text"))
-        counts = (
-            texts.select("text")
-            .mapInArrow(_frequencies(spark.sparkContext.broadcast(part)), "seed long, n long")
-            .groupBy("seed")
-            .agg(F.sum("n").alias("n"))
-            .toArrow()
-        )
-        part.keep_rare(dict(zip(counts.column("seed").to_pylist(), counts.column("n").to_pylist())))
+        part = _Items(own.column("item_id").to_numpy(), own.column("text"), least_share)
         found = texts.mapInArrow(
             _search(spark.sparkContext.broadcast(part), least_share),
             f"doc_id {kind}, item_id long, score double, last_word long",

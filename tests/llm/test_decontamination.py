@@ -53,6 +53,32 @@ def test_planted_passages(spark, monkeypatch):
     assert [r.score for r in got if r.doc_id == 902] == [1.0, 1.0]
 
 
+def test_no_edited_copy_is_missed(spark):
+    rng = random.Random(7)
+    words = [f"w{k}" for k in range(3000)]
+    items = {i: rng.sample(words, rng.randint(15, 20)) for i in range(60)}
+    texts = {}
+    for i, item in items.items():
+        # Made-up edits: one changed word in every six, at a place that varies.
+        texts[i] = [f"new{k}" if k % 6 == i % 6 else w for k, w in enumerate(item)]
+        if i % 2:
+            texts[100 + i] = item
+        # Changed, missing and extra words at random, up to copies that are hardly alike.
+        copy = [w for w in item if rng.random() > 0.1]
+        copy = [x for w in copy for x in rng.choice([[w], [w], [w], [w], ["new"], [w, "more"]])]
+        texts[200 + i] = rng.sample(words, 30) + copy + rng.sample(words, 30)
+    want = {
+        (t, i): plain_alignment(item, text) / len(item)
+        for t, text in texts.items()
+        for i, item in items.items()
+        if plain_alignment(item, text) >= 0.35 * len(item)
+    }
+    assert {(i, i) for i in items} <= set(want)
+    docs = spark.createDataFrame([(t, " ".join(w)) for t, w in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.score for r in benchmark_matches(docs, bench).collect()} == want
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     some = spark.createDataFrame([(1, 1, "a b c d e f g h i")], none.schema)
