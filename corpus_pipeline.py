@@ -9,6 +9,8 @@ next one reads it, so a lost executor or a failed stage costs that stage alone.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,28 @@ LEAST_LANGUAGE_SCORE = 0.35
 REPEAT_BYTES = 200
 
 
+def row_by_row(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, safe for rows that share an id or have none.
+
+    Stages tell documents apart by ``doc_id``. If that is null or repeated anywhere, rows
+    are numbered in the order of their ids for the time of the stage.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        unclear = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null")
+        if unclear.isEmpty():
+            return stage(spark, docs, sf_dir)
+        # The second sort key spreads an id with very many rows over several tasks.
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.monotonically_increasing_id())
+        numbered = ordered.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id())
+        kept = stage(spark, cut(numbered), sf_dir)
+        return kept.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(docs.columns)
+
+    return run
+
+
+@row_by_row
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or that resemble no language more than the others."""
     model = fit_language_model(docs.select("text", "lang"))
@@ -36,12 +60,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_ids(docs, rejected, "doc_id")
 
 
+@row_by_row
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
     copies = cut(near_duplicate_groups(docs).where("not kept").select("doc_id"))
     return drop_ids(docs, copies, "doc_id")
 
 
+@row_by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once; a document may be left with an empty text."""
     # A cut inside a character leaves a broken one, which goes as well.
@@ -53,6 +79,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return same.unionByName(touched.select(same.columns))
 
 
+@row_by_row
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or edited."""
     leaks = cut(benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -51,3 +54,17 @@ def test_pipeline(spark, sf0001, ids):
     coded = corpus_pipeline.run(spark, sf0001).collect()
     assert sorted(r.doc_id for r in coded) == sorted(r.doc_id for r in docs.select("doc_id").collect())
     assert len(coded) < len(ids)
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, sf0001):
+    # Made-up texts: each is over the length at which repeated passages are cut.
+    rng = random.Random(5)
+    prose = lambda: " ".join("".join(rng.choices("aeiounrst", k=rng.randint(3, 9))) for _ in range(80))
+    twice, shared, other, nameless = prose(), prose(), prose(), prose()
+    rows = [(1, twice), (1, twice), (2, shared), (2, other), (None, nameless), (None, nameless), (3, prose()), (4, twice)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(i, t, "xx", None, len(t)) for i, t in rows], columns)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001).checkpoint()
+    want = [(1, twice), (2, shared), (2, other), (None, nameless), rows[6]]
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(want)
