@@ -53,8 +53,13 @@ def row_by_row(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @row_by_row
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or that resemble no language more than the others."""
+    """Drop documents without a letter or that resemble no language more than the others.
+
+    If no document is labelled with its language, only those without a letter go.
+    """
     model = fit_language_model(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_language(docs, model)
     rejected = cut(found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)).select("doc_id"))
     return drop_ids(docs, rejected, "doc_id")

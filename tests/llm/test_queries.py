@@ -68,3 +68,9 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, sf0001):
         docs = stage(spark, docs, sf0001).checkpoint()
     want = [(1, twice), (2, shared), (2, other), (None, nameless), rows[6]]
     assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(want)
+
+
+def test_unlabelled_documents_stay(spark, sf0001):
+    texts = ["plain words", "été", "123 !", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf0001).collect()) == [0, 1]
