@@ -187,26 +187,29 @@ def embedding_groups(
     directly), ``component_id`` (smallest id reachable) and ``kept`` (whether it is
     that smallest one). No link is below ``cosine``; a link can be missed only if
     neither vector searches the other's list. Null, empty and zero vectors and those
-    with null or non-finite parts link with nothing; only vectors of the commonest
-    length are compared. Equal vectors are compared once. Other columns are not read.
+    with null or non-finite parts link with nothing; vectors are compared with those
+    of the same length. Equal vectors are compared once. Other columns are not read.
     """
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
-    lengths = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count()
-    common = lengths.orderBy(F.desc("count"), "n").first()
-    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if common is None:
-        return _report(alone)
-    rows = rows.withColumn("vector", F.when(F.size("vector") == common["n"], F.col("vector")))
-    classes = cut(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    lengths = rows.where("vector is not null").select(F.size("vector").alias("n")).distinct().orderBy("n").collect()
+    found = rows.where("vector is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for length in lengths:
+        found = found.unionByName(_linked(rows.where(F.size("vector") == length["n"]), cosine))
+    return _report(found)
+
+
+def _linked(rows: DataFrame, cosine: float) -> DataFrame:
+    """``(id, n_links, component_id)`` of ``rows(id, vector)``, all usable and of one length."""
+    classes = cut(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     total = classes.count()
     sample = classes.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
     lists = int(min(MOST_LISTS, max(1, total**0.5 / 2)))
     trained = Quantiser.train(_units(sample.column(0).combine_chunks()), lists)
-    quantiser = embeddings.sparkSession.sparkContext.broadcast(trained)
+    quantiser = rows.sparkSession.sparkContext.broadcast(trained)
 
     placed = cut(
         classes.select("id", "copies", "vector").mapInArrow(_place(quantiser), "id long, copies long, vector array<double>, lists array<int>")
@@ -240,9 +243,7 @@ def embedding_groups(
             F.coalesce("component_id", "id").alias("component_id"),
         )
     )
-    linked = rows.where("vector is not null").join(per_class, "vector").select("id", "n_links", "component_id")
-    rest = rows.where("vector is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return _report(linked.unionByName(rest))
+    return rows.join(per_class, "vector").select("id", "n_links", "component_id")
 
 
 def _report(rows: DataFrame) -> DataFrame:

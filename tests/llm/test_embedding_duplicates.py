@@ -39,6 +39,12 @@ def test_links_and_groups(spark, monkeypatch):
     assert all(r.kept == (r.component_id == r.vec_id) and r.component_id <= r.vec_id for r in got.values())
 
 
+def test_every_length_is_searched(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0, 0.1]), (4, [0.0, 2.0, 0.1]), (5, [1.0, 0.0]), (6, [0.0, 1.0, 0.0, 0.0])]
+    got = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 2, 1), (2, 1, 2), (3, 2, 1), (4, 1, 2), (5, 2, 1), (6, 0, 6)]
+
+
 def test_no_usable_rows(spark):
     kind = "vec_id long, embedding array<float>"
     assert embedding_groups(spark.createDataFrame([], kind)).collect() == []
