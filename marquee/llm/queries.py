@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
+    centroids,
     decontamination,
     dialogues,
     embedding_duplicates,
@@ -18,8 +19,10 @@ from marquee.llm import (
     sharding,
     token_files,
     toxicity,
+    turn_repair,
 )
 from marquee.llm.bpe import WordBpe, encode_and_decode
+from marquee.llm.components import cut
 from marquee.llm.keyfilter import split_by_id
 from marquee.session import checkpoint_dir
 from marquee.tables import read_table
@@ -114,3 +117,19 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_dialogues(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the view of each of its speakers, with learning masks."""
     return dialogues.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def mended_conversations(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a digest of the repaired text."""
+    repairs = cut(turn_repair.repair_conversations(turns))
+    digests = turn_repair.text_digests(turn_repair.repaired_turns(turns, repairs))
+    return repairs.join(digests, "conv_id", "left").select(
+        *repairs.columns, F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    )
+
+
+def run_centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding among 16, after three rounds, with a digest of its centroid."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
