@@ -15,6 +15,7 @@ from marquee.llm import (
     embedding_duplicates,
     language_id,
     near_duplicates,
+    personal_data,
     repeats,
     sharding,
     token_files,
@@ -133,3 +134,19 @@ def run_centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: trusted spans counted by kind, and all spans as text."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    trusted = F.filter("spans", lambda s: s["trusted"])
+
+    def listed(spans: F.Column) -> F.Column:
+        name = F.array(*map(F.lit, personal_data.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        of_kind = F.filter(trusted, lambda s: s["kind"] == personal_data.KINDS.index(kind))
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(trusted), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
