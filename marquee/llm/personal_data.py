@@ -42,7 +42,7 @@ TRUSTED = {
 }
 IP_RANGE = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-# What may be hidden in a match that was dropped.
+# What may be hidden in a match that took in its neighbours. It may be valid all the same, by chance.
 HIDDEN = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
     "phone": r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\)[ .-]?[0-9]{2,4}(?:[.-][0-9]{2,4}){0,3}|(?:([ .-])[0-9]{2,4})(?:\1[0-9]{2,4}){1,3})(?![0-9])",
@@ -151,17 +151,16 @@ def span(kind: str, m: Column, offset: Column, trusted: Column) -> Column:
 
 
 def proposals(text: Column) -> Column:
-    """Every proposed span of a text: trusted matches, dropped ones, and what these may hide."""
+    """Every proposed span of a text: trusted matches, dropped ones, and what both may hide."""
     nothing, unknown = F.lit(0), F.lit(None)
 
     def look_again(kind: str, found: Column) -> Column:
-        dropped = F.filter(found, lambda m: ~valid(kind, m["value"]))
-        inner = lambda d: F.transform(
-            # A dropped match is no news as a whole.
-            F.filter(matches(d["value"], HIDDEN[kind]), lambda m: m["value"] != d["value"]),
-            lambda m: span(kind, m, d["start"], unknown),
+        inner = lambda outer: F.transform(
+            # The whole match is no news.
+            F.filter(matches(outer["value"], HIDDEN[kind]), lambda m: m["value"] != outer["value"]),
+            lambda m: span(kind, m, outer["start"], unknown),
         )
-        return F.flatten(F.transform(dropped, inner))
+        return F.flatten(F.transform(found, inner))
 
     def of_kind(kind: str) -> Column:
         both = lambda found: F.concat(
@@ -210,7 +209,7 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
 
     ``spans`` is sorted and holds ``kind`` (a position in ``KINDS``), ``start``, ``end``
     (characters, the end exclusive) and ``trusted``, false for spans that the trees have
-    added. Spans of one kind never overlap; a card number may lie within what reads
+    added. Added spans may lie within trusted ones, and a card number within what reads
     as a phone number. All trusted matches are kept.
 
     Every row is searched by itself, so repeated rows and ids stay as they are; a null or

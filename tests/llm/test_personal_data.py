@@ -55,12 +55,13 @@ def test_trusted_spans_match_a_plain_search(spark):
 def test_numbers_hidden_among_others_are_found(spark):
     card, phone = "4111111111111111", "+1 (200) 555-0100"
     lone = [f"Card {card}.", f"Call {phone} now", "Order 4111111111111112 came", "Build +1.2 (3) 4 ok", "Mail ann@example.com soon"] * 4
-    texts = lone + [f"{phone} {card} x", f"{card} 10.20.30.40", f"{card[:-1]}2 12 34", "Write to zoé@exämple.com today"]
+    texts = lone + [f"{phone} {card} x", f"{card} 10.20.30.40", f"{card[:-1]}2 12 34", "Write to zoé@exämple.com today", f"{card} 34 x"]
     got = found(spark, texts)
-    assert [[s[0], texts[i][s[1] : s[2]]] for i in range(20, 24) for s in got[i]] == [
+    assert [[s[0], texts[i][s[1] : s[2]]] for i in range(20, 25) for s in got[i]] == [
         [KINDS.index("card"), card], [KINDS.index("phone"), phone],
         [KINDS.index("ip"), "10.20.30.40"], [KINDS.index("card"), card],
         [KINDS.index("email"), "zoé@exämple.com"],
+        [KINDS.index("card"), card], [KINDS.index("card"), f"{card} 34"],
     ]
     assert got[2] == got[3] == []
 
