@@ -9,7 +9,7 @@ to one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.session import store_root
@@ -60,6 +60,66 @@ def run_merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def rating_history(feed: DataFrame) -> DataFrame:
+    """Periods of equal rating per title: ``tconst``, ``valid_from``, ``valid_to``, ``rating``.
+
+    A period begins with a title's first usable observation and whenever the rating
+    changes; it ends where the next one begins, and the last has no end. Of a title's
+    observations at the same time, the one with the greatest event_id counts, which also
+    leaves one of an event delivered twice.
+
+    Observations are compared with their neighbours day by day, so a title that holds a
+    large share of the feed is spread over many tasks; between days, only the last
+    rating and the first change of each are looked at.
+    """
+    day = F.floor(F.unix_seconds("observed_at") / 86400).alias("day")
+    seen = (
+        usable_feed(feed)
+        .groupBy("tconst", day, "observed_at")
+        .agg(F.max_by("averageRating", "event_id").alias("rating"))
+    )
+    within = Window.partitionBy("tconst", "day").orderBy("observed_at")
+    across = Window.partitionBy("tconst").orderBy("day")
+    last = seen.groupBy("tconst", "day").agg(F.max_by("rating", "observed_at").alias("last"))
+    last = last.select("tconst", "day", F.lag("last").over(across).alias("day_before"))
+    changes = (
+        seen.withColumn("before", F.lag("rating").over(within))
+        .join(last, ["tconst", "day"])
+        .where(~F.col("rating").eqNullSafe(F.coalesce("before", "day_before")))
+        .select("tconst", "day", F.col("observed_at").alias("valid_from"), "rating")
+    )
+    first = changes.groupBy("tconst", "day").agg(F.min("valid_from").alias("first"))
+    first = first.select("tconst", "day", F.lead("first").over(across).alias("day_after"))
+    within = Window.partitionBy("tconst", "day").orderBy("valid_from")
+    return (
+        changes.withColumn("next", F.lead("valid_from").over(within))
+        .join(first, ["tconst", "day"])
+        .select("tconst", "valid_from", F.coalesce("next", "day_after").alias("valid_to"), "rating")
+    )
+
+
+def ratings_as_of(history: DataFrame, moment) -> DataFrame:
+    """Each title's rating as it stood at ``moment``: ``tconst``, ``rating``."""
+    at = F.lit(moment).cast("timestamp")
+    valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.where(valid).select("tconst", "rating")
+
+
+def run_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_history(Tables(spark, folder).rating_feed)
+
+
+RATING_HISTORY_SQL = """
+WITH seen AS (
+  SELECT tconst, observed_at, arg_max(averageRating, event_id) AS rating
+  FROM rating_feed WHERE averageRating IS NOT NULL AND numVotes IS NOT NULL GROUP BY ALL
+), changes AS (
+  SELECT *, lag(rating) OVER (PARTITION BY tconst ORDER BY observed_at) AS before FROM seen
+)
+SELECT tconst, observed_at AS valid_from, lead(observed_at) OVER (PARTITION BY tconst ORDER BY observed_at) AS valid_to, rating
+FROM changes WHERE before IS DISTINCT FROM rating
+"""
+
 MERGE_RATING_FEED_SQL = """
 WITH f AS (
   SELECT tconst, averageRating, numVotes FROM (
