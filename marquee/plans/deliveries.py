@@ -7,13 +7,10 @@ merging the same deliveries again, or late ones, gives the same tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marquee.plans.ingest import catalogue_folder
+from marquee.plans.ingest import catalogue_folder, in_one_table
 from marquee.sources.delivered import DATASET_FIELDS, data_lines, typed_columns
 from marquee.sources.store import VersionedTable
 from marquee.tables import TABLE_OF_DATASET, TYPED_SCHEMAS, Tables
@@ -40,21 +37,6 @@ def current_rows(lines: DataFrame, dataset: str) -> DataFrame:
     return newest.select(*fields.values())
 
 
-def in_one_table(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of the typed tables under each other, named by ``dataset``; columns a table lacks are null."""
-    columns: dict[str, T.DataType] = {}
-    for schema in TYPED_SCHEMAS.values():
-        columns |= {f.name: f.dataType for f in schema.fields if f.name not in columns}
-    parts = [
-        rows.select(
-            F.lit(dataset).alias("dataset"),
-            *[(F.col(c) if c in rows.columns else F.lit(None).cast(kind)).alias(c) for c, kind in columns.items()],
-        )
-        for dataset, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def merge_deliveries(lines: DataFrame, path: str) -> dict[str, DataFrame]:
     """Write the current titles, ratings, credits and people under ``path``; return them as read back."""
     out = {}

@@ -1,19 +1,28 @@
 """Ingest jobs: delivered lines to typed Parquet tables, plus format reports.
 
-Each ingest writes a new complete version of its table. The titles table is laid
-out by titleType and a new version replaces only the types present in the input,
-keeping the others; the ratings, credits and people tables are replaced whole.
-Running an ingest twice on the same lines leaves the same table content.
+The ratings, credits and people tables are replaced whole, by a new version. The titles
+table is laid out by titleType, and a new version holds the delivered types alone: readers take each type
+from the newest version that has it, so the files of the others are neither read nor
+written. Running an ingest twice on the same lines leaves the same table content.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import store_root
-from marquee.sources.delivered import file_audit, lines_from_text_folder, parse_dataset, quarantine_lines
+from marquee.sources.delivered import (
+    DATASET_FIELDS,
+    file_audit,
+    lines_from_text_folder,
+    parse_dataset,
+    quarantine_lines,
+)
 from marquee.sources.store import VersionedTable, stable_name
 from marquee.tables import TABLE_OF_DATASET, TYPED_SCHEMAS, Tables
 
@@ -31,22 +40,11 @@ def stored_schema(dataset: str) -> T.StructType:
 def write_typed(rows: DataFrame, dataset: str, path: str) -> int:
     """Write one dataset's typed rows as the next version of its table at ``path``.
 
-    Titles replace only the title types present in ``rows``: the new version holds
-    the previous version's rows of every other type plus the new rows, laid out in
-    one folder per type. The other tables are replaced whole. Earlier versions stay
-    as they are; readers take the newest complete one.
+    Titles go to one folder per type, and only the types present in ``rows`` are replaced.
     """
-    cols = [f.name for f in stored_schema(dataset).fields]
-    table = VersionedTable(rows.sparkSession, path)
-    if dataset != "title.basics":
-        return table.write(rows.select(*cols))
-    types = rows.select(F.col("titleType").alias("_type")).distinct()
-
-    def replace_types(current: DataFrame) -> DataFrame:
-        kept = current.join(types, F.col("titleType").eqNullSafe(F.col("_type")), "left_anti")
-        return kept.select(*cols).unionByName(rows.select(*cols))
-
-    return table.update(replace_types, STORED_TITLE_BASICS, partition_by=["titleType"])
+    columns = stored_schema(dataset).fieldNames()
+    by_type = ["titleType"] if dataset == "title.basics" else None
+    return VersionedTable(rows.sparkSession, path).write(rows.select(*columns), partition_by=by_type)
 
 
 def ingest_text_folder(spark: SparkSession, text_folder: str, dataset: str, path: str) -> DataFrame:
@@ -54,11 +52,38 @@ def ingest_text_folder(spark: SparkSession, text_folder: str, dataset: str, path
     return ingest(lines_from_text_folder(spark, text_folder), dataset, path)
 
 
+def ingest_all(
+    spark: SparkSession, text_folder: str, path: str, datasets: Iterable[str] = tuple(DATASET_FIELDS)
+) -> dict[str, DataFrame]:
+    """Load all four datasets, or those named, from delivered text files into the tables under ``path``."""
+    return {ds: ingest_text_folder(spark, text_folder, ds, f"{path}/{TABLE_OF_DATASET[ds]}") for ds in datasets}
+
+
+def in_one_table(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the typed tables under each other, named by ``dataset``; columns a table lacks are null."""
+    columns: dict[str, T.DataType] = {}
+    for schema in TYPED_SCHEMAS.values():
+        columns |= {f.name: f.dataType for f in schema.fields if f.name not in columns}
+    parts = [
+        rows.select(
+            F.lit(dataset).alias("dataset"),
+            *[(F.col(c) if c in rows.columns else F.lit(None).cast(kind)).alias(c) for c, kind in columns.items()],
+        )
+        for dataset, rows in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_typed(spark: SparkSession, dataset: str, path: str) -> DataFrame:
-    """The newest version of a typed table, with its declared schema (type values stay text)."""
-    return VersionedTable(spark, path).read(stored_schema(dataset)).select(
-        *[f.name for f in stored_schema(dataset).fields]
-    )
+    """The current rows of a typed table, with its declared schema (type values stay text)."""
+    table, schema = VersionedTable(spark, path), stored_schema(dataset)
+    if dataset != "title.basics":
+        return table.read(schema)
+    newest = {name: f"{table.version_path(v)}/{name}" for v in table.committed_versions() for name in table.folders(v)}
+    if not newest:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", table.path).parquet(*newest.values())
+    return rows.select(*schema.fieldNames())
 
 
 def ingest(lines: DataFrame, dataset: str, path: str) -> DataFrame:

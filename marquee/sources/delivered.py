@@ -113,9 +113,8 @@ def lines_from_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered lines read straight from text files (plain or ``.gz``) under ``folder``.
 
     Each file's dataset is the last dataset name in its path, so a folder's name does
-    not override the file's own. Lines end in a newline, with or without a carriage
-    return before it; a carriage return elsewhere belongs to its field. A text file
-    may be split over several tasks, so line numbers are not known; line_no is 1 for a
+    not override the file's own. Only a newline ends a line; a carriage return belongs to
+    its field. A text file may be split over several tasks, so line numbers are not known; line_no is 1 for a
     line whose first field is its dataset's first column name and 2 for every other
     line, which is all the parser needs.
     """
@@ -123,7 +122,7 @@ def lines_from_text_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .text(folder)
-        .select(F.input_file_name().alias("file_path"), F.regexp_replace("value", "\r$", "").alias("line"))
+        .select(F.input_file_name().alias("file_path"), F.col("value").alias("line"))
     )
     dataset = F.regexp_extract("file_path", r"^.*(title\.basics|title\.ratings|title\.principals|name\.basics)", 1)
     header = F.coalesce(*[F.when(dataset == ds, F.lit(h.split("\t")[0])) for ds, h in HEADERS.items()])

@@ -13,8 +13,8 @@ came first, so no change is lost, whatever the writers' clocks say and however l
 they take. The file system's rename of a folder must be atomic, as on HDFS and local
 disks.
 
-File-system calls go through the Hadoop ``FileSystem`` of the session, so the same
-code works on HDFS, object stores and local folders.
+File-system calls go through the Hadoop ``FileSystem`` of the session. Object stores
+rename a folder file by file, so two writers at once are not safe there.
 """
 
 from __future__ import annotations
@@ -113,6 +113,10 @@ class VersionedTable:
     def version_path(self, v: int) -> str:
         return f"{self.path}/{self._version_dir(v)}"
 
+    def folders(self, v: int) -> list[str]:
+        """Names of the partition folders of version ``v``."""
+        return [name for name, _ in self._fs(self._version_dir(v)).list_names() if "=" in name]
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         """The newest complete version; an empty table of ``schema`` if there is none."""
         v = self.latest()

@@ -1,13 +1,15 @@
 """Streaming jobs over the rating feed: newest rating per title, hourly counts, daily leader.
 
-* Latest ratings: each micro-batch's newest observation per title is merged into
-  the latest-ratings table; "newest wins" is idempotent and order-free, so late
-  arrivals and replays change nothing they should not.
-* Hourly counts: events are de-duplicated within a 5-day watermark on observation
-  time and counted per (hour, title) in update mode; each batch upserts the
-  changed counts, and a window's row is final once the watermark passes it.
+Each micro-batch appends its own results and touches nothing written before, so a small
+batch writes little, however large the tables have grown.
+
+* Latest ratings: the newest observation per title of every batch. Readers take the
+  newest of all; late arrivals and batches that run again change nothing.
+* Hourly counts: events are de-duplicated and counted within a 5-day watermark on
+  observation time. A window is written once, when no more rows can reach it. Windows
+  still open are counted from the recent part of the feed when somebody reads.
 * Daily leader: events are de-duplicated by id with no lateness limit (every
-  event counts) and counted per (day, title); the leader is read from the counts.
+  event counts) and counted per (day, title). Counts only grow, so readers take the largest.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import types as T
 
 from marquee.functions.ranking import top_k_per_group
 from marquee.plans.feed import latest_observations
-from marquee.sources.store import VersionedTable, upsert_by_key
-from marquee.streaming.source import job_folder, persisted, run_until_caught_up, table_stream
+from marquee.sources.store import path_exists
+from marquee.streaming.source import job_folder, run_until_caught_up, table_so_far, table_stream
 from marquee.tables import Tables
 
 LATEST = T.StructType(
@@ -32,11 +34,11 @@ LATEST = T.StructType(
     ]
 )
 
-HOURLY = T.StructType(
+WINDOWS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
-        T.StructField("tconst", T.StringType()),
         T.StructField("events", T.LongType()),
+        T.StructField("titles", T.LongType()),
     ]
 )
 
@@ -49,56 +51,59 @@ DAILY = T.StructType(
 )
 
 
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Newest observation per title across the stored table and a new batch."""
-    both = current.select(*LATEST.fieldNames()).unionByName(latest_observations(batch).select(*LATEST.fieldNames()))
-    best = both.groupBy("tconst").agg(F.max(F.struct("observed_at", "event_id", "averageRating", "numVotes")).alias("_b"))
-    return best.select(
-        "tconst",
-        F.col("_b.averageRating").alias("averageRating"),
-        F.col("_b.numVotes").alias("numVotes"),
-        F.col("_b.observed_at").alias("observed_at"),
-        F.col("_b.event_id").alias("event_id"),
-    )
-
-
-def stream_latest_ratings(feed: DataFrame, out: str) -> None:
-    """Keep the latest-ratings table at ``out`` current with the streaming ``feed``."""
-    spark = feed.sparkSession
-    table = VersionedTable(spark, f"{out}/latest")
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.write(merge_latest(table.read(LATEST), batch), sort_by="tconst")
+def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Everything appended at ``path`` so far; nothing before the first batch."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
-    run_until_caught_up(feed.writeStream.foreachBatch(apply), f"{out}/checkpoint")
 
+def append_latest(batch: DataFrame, out: str) -> None:
+    """Add the newest observation per title of ``batch`` to those under ``out``."""
+    latest_observations(batch).write.mode("append").parquet(f"{out}/latest")
 
-def hourly_counts_stream(feed: DataFrame, lateness: str = "5 days") -> DataFrame:
-    """Distinct events per (hour window, title), tolerating ``lateness`` on observation time."""
-    events = feed.withWatermark("observed_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    # Grouped by the window itself: its start alone would lose the watermark, and finished
-    # windows would stay in the state for good.
-    counts = events.groupBy(F.window("observed_at", "1 hour").alias("window"), "tconst").agg(F.count(F.lit(1)).alias("events"))
-    return counts.select(F.col("window.start").alias("window_start"), "tconst", "events")
 
+def stream_latest_ratings(feed: DataFrame, out: str) -> None:
+    """Keep the latest ratings under ``out`` current with the streaming ``feed``."""
+    run_until_caught_up(feed.writeStream.foreachBatch(lambda batch, _id: append_latest(batch, out)), f"{out}/checkpoint")
 
-def stream_hourly_counts(feed: DataFrame, out: str, lateness: str = "5 days") -> None:
-    spark = feed.sparkSession
-    table = VersionedTable(spark, f"{out}/hourly")
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with persisted(batch) as rows:
-            upsert_by_key(table, rows, ["window_start", "tconst"], HOURLY)
+def latest_ratings(spark: SparkSession, out: str) -> DataFrame:
+    """The newest observation per title of all that was streamed to ``out``."""
+    return latest_observations(read_changes(spark, f"{out}/latest", LATEST))
 
-    writer = hourly_counts_stream(feed, lateness).writeStream.outputMode("update").foreachBatch(apply)
-    run_until_caught_up(writer, f"{out}/checkpoint")
 
+def finished_windows(feed: DataFrame, lateness: str = "5 days") -> DataFrame:
+    """Distinct events and titles per hour of a streaming ``feed``, once the hour is final.
 
-def windows_from_counts(counts: DataFrame) -> DataFrame:
-    """Per hour window: distinct events and distinct titles."""
-    return counts.groupBy("window_start").agg(
-        F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("titles")
+    An event counts unless it is observed over ``lateness`` before the newest one so far.
+    Events are counted per title first, so a window's rows are one per title, not per event.
+    """
+    events = feed.withWatermark("observed_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
+    per_title = events.groupBy(F.window("observed_at", "1 hour").alias("hour"), "tconst").agg(F.count("*").alias("events"))
+    windows = per_title.groupBy(F.window(F.window_time("hour"), "1 hour").alias("hour")).agg(
+        F.sum("events").alias("events"), F.count("*").alias("titles")
+    )
+    return windows.select(F.col("hour.start").alias("window_start"), "events", "titles")
+
+
+def stream_window_counts(feed: DataFrame, out: str, lateness: str = "5 days") -> None:
+    """Append the finished windows of ``feed`` to the table under ``out``, each exactly once."""
+    writer = finished_windows(feed, lateness).writeStream.format("parquet").option("path", f"{out}/windows")
+    run_until_caught_up(writer.outputMode("append"), f"{out}/checkpoint")
+
+
+def window_counts(finished: DataFrame, feed: DataFrame) -> DataFrame:
+    """Finished windows, and those after them as the rows of ``feed`` have them by now."""
+    last = finished.agg(F.max("window_start").alias("last")).first().last
+    recent = feed if last is None else feed.where(F.col("observed_at") >= F.lit(last) + F.expr("interval 1 hour"))
+    still_open = (
+        recent.groupBy(F.window("observed_at", "1 hour").alias("hour"), "tconst", "event_id")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("hour", "tconst")
+        .agg(F.count("*").alias("events"))
+        .groupBy("hour")
+        .agg(F.sum("events").alias("events"), F.count("*").alias("titles"))
     )
+    return finished.unionByName(still_open.select(F.col("hour.start").alias("window_start"), "events", "titles"))
 
 
 def utc_date(ts: str):
@@ -107,8 +112,7 @@ def utc_date(ts: str):
 
 
 def stream_daily_counts(feed: DataFrame, out: str) -> None:
-    spark = feed.sparkSession
-    table = VersionedTable(spark, f"{out}/daily")
+    """Append the counts per day and title that each batch of ``feed`` changes under ``out``."""
     counts = (
         feed.dropDuplicates(["event_id"])
         .groupBy(utc_date("observed_at").alias("day"), "tconst")
@@ -116,12 +120,16 @@ def stream_daily_counts(feed: DataFrame, out: str) -> None:
     )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with persisted(batch) as rows:
-            upsert_by_key(table, rows, ["day", "tconst"], DAILY)
+        batch.write.mode("append").parquet(f"{out}/daily")
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
 
 
+def daily_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct events per day and title of all that was streamed to ``out``."""
+    return read_changes(spark, f"{out}/daily", DAILY).groupBy("day", "tconst").agg(F.max("events").alias("events"))
+
+
 def daily_leaders(counts: DataFrame, titles: DataFrame) -> DataFrame:
     """Per day, the title with the most events (ties to the smallest tconst), with its name."""
     best = top_k_per_group(counts, ["day"], [F.desc("events"), F.asc("tconst")], 1)
@@ -136,19 +144,16 @@ def daily_leaders(counts: DataFrame, titles: DataFrame) -> DataFrame:
 def run_stream_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     out = job_folder(spark, "latest_ratings", folder)
     stream_latest_ratings(table_stream(spark, folder, "rating_feed"), out)
-    return VersionedTable(spark, f"{out}/latest").read(LATEST)
+    return latest_ratings(spark, out)
 
 
 def run_stream_rating_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = job_folder(spark, "rating_window_counts", folder)
-    stream_hourly_counts(table_stream(spark, folder, "rating_feed"), out)
-    return windows_from_counts(VersionedTable(spark, f"{out}/hourly").read(HOURLY))
+    stream_window_counts(table_stream(spark, folder, "rating_feed"), out)
+    return window_counts(read_changes(spark, f"{out}/windows", WINDOWS), table_so_far(spark, folder, "rating_feed"))
 
 
 def run_stream_trending_titles(spark: SparkSession, folder: str) -> DataFrame:
     out = job_folder(spark, "trending_titles", folder)
     stream_daily_counts(table_stream(spark, folder, "rating_feed"), out)
-    counts = VersionedTable(spark, f"{out}/daily").read(DAILY)
-    return daily_leaders(counts, Tables(spark, folder).title_basics)
-
-
+    return daily_leaders(daily_counts(spark, out), Tables(spark, folder).title_basics)

@@ -4,7 +4,7 @@ The first micro-batch (or a run with no feed at all) builds every page from the
 ratings in effect and stores them over the stored pages, since stored pages may
 be stale. Later batches are incremental:
 
-1. The batch's observations are folded into the latest-observation table (newest
+1. The batch's newest observations are appended to those of earlier batches (newest
    observed_at, then event_id, wins), so late or replayed rows change nothing.
 2. The actors touched are the eligible actors credited on a title the batch
    observed. Their namesakes born the same year share a peer group, so the rated
@@ -42,7 +42,7 @@ from marquee.plans.profiles import (
 from marquee.session import checkpoint_dir
 from marquee.sources.pages import PageTable, merge_pages, with_stored_at
 from marquee.sources.store import VersionedTable
-from marquee.streaming.ratings import LATEST, merge_latest
+from marquee.streaming.ratings import append_latest, latest_ratings
 from marquee.streaming.source import job_folder, persisted, run_until_caught_up, table_stream
 from marquee.tables import STORED_PAGE_COLUMNS, Tables
 
@@ -71,14 +71,14 @@ class PageRefresh:
         self.spark = spark
         self.tables = tables
         self.as_of_year = as_of_year
-        self.latest = VersionedTable(spark, f"{out}/latest")
+        self.out = out
         self.peers = VersionedTable(spark, f"{out}/peers")
         self.generation = VersionedTable(spark, f"{out}/generation")
         self.built = VersionedTable(spark, f"{out}/built")
         self.pages = PageTable(spark, f"{out}/pages")
 
     def ratings_in_effect(self) -> DataFrame:
-        return merge_rating_feed(self.tables.title_ratings, self.latest.read(LATEST))
+        return merge_rating_feed(self.tables.title_ratings, latest_ratings(self.spark, self.out))
 
     def _cut(self, df: DataFrame) -> DataFrame:
         checkpoint_dir(self.spark)
@@ -176,7 +176,7 @@ class PageRefresh:
     def apply(self, batch: DataFrame) -> None:
         with persisted(batch) as rows:
             observed = latest_observations(rows).select("tconst")
-            self.latest.write(merge_latest(self.latest.read(LATEST), rows), sort_by="tconst")
+            append_latest(rows, self.out)
             if not (self.pages.exists() and self.peers.exists() and self.generation.exists() and self.built.exists()):
                 self.full_build(F.current_timestamp())
             else:

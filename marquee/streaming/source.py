@@ -20,11 +20,21 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     with the table's own schema, however old they are: a late delivery keeps its
     original modification time and still counts.
     """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _open(reader, spark, folder, name)
+
+
+def table_so_far(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows that ``table_stream`` would deliver by now, as an ordinary table."""
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    return _open(spark.read.schema(schema), spark, folder, name)
+
+
+def _open(reader, spark: SparkSession, folder: str, name: str) -> DataFrame:
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
@@ -32,7 +42,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 # Layout version of stream checkpoints and state tables; a new layout starts afresh
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:

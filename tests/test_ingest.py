@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans.ingest import ingest, read_typed
+from marquee.plans.ingest import in_one_table, ingest, ingest_all, read_typed
 from marquee.sources.delivered import (
     DATASET_FIELDS,
     file_audit,
@@ -19,7 +21,7 @@ from marquee.sources.delivered import (
     quarantine_lines,
 )
 from marquee.tables import TYPED_SCHEMAS
-from tests.conftest import normalize
+from tests.conftest import normalize, rows_of_spark
 
 RANGES = {"smallint": (-32768, 32767), "int": (-(2**31), 2**31 - 1)}
 
@@ -196,6 +198,24 @@ def test_ingest_is_repeatable_and_keeps_other_types(spark, scratch, sf0001):
     ingest(movies, "title.basics", path)
     after = Counter(r.titleType for r in read_typed(spark, "title.basics", path).collect())
     assert {k: v for k, v in after.items() if k != "movie"} == {k: v for k, v in before.items() if k != "movie"}
+    # The others' files are not copied either.
+    assert [name for name in os.listdir(sorted(glob.glob(f"{path}/version=*"))[-1]) if "=" in name] == ["titleType=movie"]
+
+
+def test_all_datasets_or_one_of_a_text_folder(spark, scratch, sf0001):
+    # The tables' own lines as plain and compressed files.
+    lines = spark.read.parquet(f"{sf0001}/tsv_lines.parquet")
+    folder = f"{scratch}/all-datasets"
+    for kind, chosen in (("gzip", F.col("file_path").endswith(".gz")), ("none", ~F.col("file_path").endswith(".gz"))):
+        files = lines.where(chosen).select("line", F.translate("file_path", "/", "-").alias("file"))
+        files.write.partitionBy("file").option("compression", kind).text(f"{folder}/{kind}")
+    tables = ingest_all(spark, folder, f"{scratch}/all-tables")
+    for dataset in DATASET_FIELDS:
+        columns = tables[dataset].columns
+        assert rows_of_spark(tables[dataset]) == rows_of_spark(parse_dataset(lines, dataset).select(columns))
+    assert in_one_table(tables).count() == lines.where("line_no != 1").count()
+    assert list(ingest_all(spark, folder, f"{scratch}/one-table", ["name.basics"])) == ["name.basics"]
+    assert os.listdir(f"{scratch}/one-table") == ["name_basics"]
 
 
 def test_text_folder_source(spark, scratch, sf0001):
@@ -226,12 +246,13 @@ def test_text_files_with_odd_line_ends_headers_and_folders(spark, scratch):
     folder = f"{scratch}/title.basics-archive/in"
     os.makedirs(folder)
     with open(f"{folder}/title.ratings.tsv", "w", newline="") as file:
-        # Made-up lines: an extra column in the header, and CRLF line ends.
-        file.write("tconst\taverageRating\tnumVotes\textra\r\ntt0000001\t5.5\t10\r\ntt0000002\t6.0\t7\r\n")
+        # Made-up lines: an extra column in the header, and carriage returns, which are text.
+        file.write("tconst\taverageRating\tnumVotes\textra\r\ntt0000001\t5.5\t10\r\ntt0000002\t6.0\t7\t\r\n\n")
     with open(f"{folder}/name.basics.tsv", "w", newline="") as file:
         file.write("nconst\tprimaryName\tbirthYear\tdeathYear\tprimaryProfession\tknownForTitles\n")
-        file.write("nm0000001\tAnn\rLee\t1950\t\\N\tactor\ttt0000001\n")
+        file.write("nm0000001\tAnn\rLee\t1950\t\\N\tactor\ttt0000001\r\n")
     rated = ingest_text_folder(spark, f"{scratch}/title.basics-archive", "title.ratings", f"{scratch}/odd-ratings").collect()
-    assert sorted((r.tconst, str(r.averageRating), r.numVotes) for r in rated) == [("tt0000001", "5.5", 10), ("tt0000002", "6.0", 7)]
+    rated = {(r.tconst, str(r.averageRating), r.numVotes) for r in rated}
+    assert rated == {("tt0000001", "5.5", None), ("tt0000002", "6.0", 7), (None, "None", None)}
     people = ingest_text_folder(spark, f"{scratch}/title.basics-archive", "name.basics", f"{scratch}/odd-people").collect()
-    assert [(r.nconst, r.primaryName, r.birthYear) for r in people] == [("nm0000001", "Ann\rLee", 1950)]
+    assert [(r.nconst, r.primaryName, r.knownForTitles) for r in people] == [("nm0000001", "Ann\rLee", ["tt0000001\r"])]

@@ -15,7 +15,7 @@ from marquee.streaming import ingest as SI
 from marquee.streaming import lookups as SL
 from marquee.streaming import ratings as SR
 from marquee.streaming import refresh as SF
-from marquee.streaming.source import table_stream
+from marquee.streaming.source import job_folder, table_stream
 from marquee.tables import PAGE_COLUMNS, Tables
 from tests.conftest import assert_same_rows, normalize
 
@@ -44,10 +44,15 @@ def test_latest_ratings_survive_a_restart_between_files(spark, scratch, sf001):
     SR.stream_latest_ratings(table_stream(spark, folder, "rating_feed"), out)
     pq.write_table(feed.slice(half), f"{folder}/rating_feed-part2.parquet")
     SR.stream_latest_ratings(table_stream(spark, folder, "rating_feed"), out)
-    from marquee.sources.store import VersionedTable
-
-    got = VersionedTable(spark, f"{out}/latest").read(SR.LATEST)
-    assert_same_rows(got, LATEST_RATINGS_SQL, sf001)
+    assert_same_rows(SR.latest_ratings(spark, out), LATEST_RATINGS_SQL, sf001)
+    # A small batch adds little and leaves what was written before.
+    before = {name: os.path.getmtime(f"{out}/latest/{name}") for name in os.listdir(f"{out}/latest") if name.startswith("part-")}
+    one = feed.slice(0, 1).set_column(feed.schema.get_field_index("tconst"), "tconst", [["tt-new"]])
+    pq.write_table(one, f"{folder}/rating_feed-part3.parquet")
+    SR.stream_latest_ratings(table_stream(spark, folder, "rating_feed"), out)
+    after = {name for name in os.listdir(f"{out}/latest") if name.startswith("part-")}
+    assert all(os.path.getmtime(f"{out}/latest/{name}") == time for name, time in before.items())
+    assert sum(os.path.getsize(f"{out}/latest/{name}") for name in after - set(before)) < 5000
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
@@ -132,7 +137,11 @@ def test_window_counts_and_leaders_across_a_restart(spark, scratch, sf001):
     SR.run_stream_rating_window_counts(spark, folder)
     SR.run_stream_trending_titles(spark, folder)
     pq.write_table(feed.slice(half), f"{folder}/rating_feed-part2.parquet")
-    windows = {utc(r.window_start): (r.events, r.titles) for r in SR.run_stream_rating_window_counts(spark, folder).collect()}
+    again = SR.run_stream_rating_window_counts(spark, folder).collect()
+    windows = {utc(r.window_start): (r.events, r.titles) for r in again}
+    # Every window is written once, also across the restart, and most are final by now.
+    written = SR.read_changes(spark, f"{job_folder(spark, 'rating_window_counts', folder)}/windows", SR.WINDOWS).collect()
+    assert len(again) == len(windows) and len(written) == len({r.window_start for r in written}) > len(windows) // 2
     leaders = {tuple(r) for r in SR.run_stream_trending_titles(spark, folder).collect()}
 
     rows = feed.to_pylist()
@@ -211,7 +220,7 @@ def test_a_table_folder_streams_part_by_part(spark, scratch, sf001):
     SR.stream_latest_ratings(table_stream(spark, f"{scratch}/feed-as-folder", "rating_feed"), out)
     from marquee.sources.store import VersionedTable
 
-    assert_same_rows(VersionedTable(spark, f"{out}/latest").read(SR.LATEST), LATEST_RATINGS_SQL, sf001)
+    assert_same_rows(SR.latest_ratings(spark, out), LATEST_RATINGS_SQL, sf001)
 
 
 def test_streamed_tables_equal_the_batch_ingest(spark, sf001):
@@ -233,8 +242,6 @@ def test_a_file_with_an_old_date_still_counts(spark, scratch, sf001):
     import os
     import time
 
-    from marquee.sources.store import VersionedTable
-
     feed = pq.read_table(f"{sf001}/rating_feed.parquet")
     folder, out = f"{scratch}/feed-late-file", f"{scratch}/feed-late-file-out"
     os.makedirs(folder)
@@ -245,15 +252,13 @@ def test_a_file_with_an_old_date_still_counts(spark, scratch, sf001):
     ten_days_ago = time.time() - 10 * 86400
     os.utime(f"{folder}/rating_feed-late.parquet", (ten_days_ago, ten_days_ago))
     SR.stream_latest_ratings(table_stream(spark, folder, "rating_feed"), out)
-    assert_same_rows(VersionedTable(spark, f"{out}/latest").read(SR.LATEST), LATEST_RATINGS_SQL, sf001)
+    assert_same_rows(SR.latest_ratings(spark, out), LATEST_RATINGS_SQL, sf001)
 
 
 def test_page_refresh_stopped_between_its_writes(spark, scratch, sf001, monkeypatch):
     import os
 
     from marquee.functions.columns import REPORT_YEAR
-    from marquee.sources.store import VersionedTable
-
     feed = pq.read_table(f"{sf001}/rating_feed.parquet")
     folder, out = f"{scratch}/refresh-stopped", f"{scratch}/refresh-stopped-out"
     os.makedirs(folder)
