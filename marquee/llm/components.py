@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_dir
 
+ONE_TASK = 100_000
+"""Links, 16 bytes each, that are not worth spreading: their rounds then shuffle nothing."""
+
 
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from the written copy."""
@@ -31,25 +34,24 @@ def smallest_linked_id(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
+    few = edges.count() <= ONE_TASK
+    row = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    end = lambda c, links: F.struct(F.col(c).alias("id"), F.lit(links).alias("links"))
     while True:
-        # A group is a star once no id that points down is itself pointed at.
-        open_ends = edges.select(F.col("b").alias("a")).join(edges, "a", "left_semi")
-        split = edges.groupBy("a").agg(F.count("*").alias("n")).where("n > 1")
-        if open_ends.isEmpty() and split.isEmpty():
+        if few:
+            edges = edges.coalesce(1)
+        # A group is a star once every id points at one other, which points at none.
+        ends = edges.select(F.inline(F.array(end("a", 1), end("b", 0)))).groupBy("id")
+        if ends.agg(F.sum("links").alias("links"), F.min("links").alias("least")).where("links > least").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
             )
         # Larger neighbours move to the smallest neighbour ...
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(row("a", "b"), row("b", "a"))))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         moved = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = moved.where("a != b").distinct()
         # ... then each id and its smaller neighbours move to the smallest of those.
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
-        joined = edges.join(low, "a")
-        edges = cut(
-            joined.where("b != low")
-            .select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(low.select("a", F.col("low").alias("b")))
-            .distinct()
-        )
+        joined = edges.join(low, "a").select(F.inline(F.array(row("a", "low"), row("b", "low"))))
+        edges = cut(joined.where("a != b").distinct())

@@ -172,12 +172,18 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PE
     frequency[feature[feature >= 0]] = texts[feature >= 0]
     idf = np.log((1 + total) / (1 + frequency)) + 1
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "size"))
-    picks = rows.select("lang", F.xxhash64("text").alias("pick"), F.length("text").alias("size"))
-    picked = picks.withColumn("place", place).where(F.col("place") <= sample_per_language).select("lang", "pick").distinct()
+    # Texts with small hashes are drawn. Only those under twice the hash that should do are ranked,
+    # so a language that most texts are in is no more work than any other.
+    picks = rows.select("lang", F.xxhash64("text").alias("pick"))
+    known = picks.groupBy("lang").agg(F.approx_count_distinct("pick").alias("texts"))
+    drawn = picks.join(F.broadcast(known), "lang").where(
+        (F.col("pick") / 2.0**64 + 0.5) * F.col("texts") <= 2 * sample_per_language + 100
+    )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    picked = drawn.select("lang", "pick").distinct().withColumn("place", place).where(F.col("place") <= sample_per_language)
     sample = (
         rows.withColumn("pick", F.xxhash64("text"))
-        .join(F.broadcast(picked), ["lang", "pick"])
+        .join(F.broadcast(picked.drop("place")), ["lang", "pick"])
         .dropDuplicates(["lang", "pick"])
         .select("lang", "text")
         .mapInArrow(_sparse, "lang string, features binary, shares binary")

@@ -24,7 +24,6 @@ from marquee.llm import (
 )
 from marquee.llm.bpe import WordBpe, encode_and_decode
 from marquee.llm.components import cut
-from marquee.llm.keyfilter import split_by_id
 from marquee.session import checkpoint_dir
 from marquee.tables import read_table
 
@@ -89,9 +88,7 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     held_out = remainder("doc_id", 5) == 0
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    # Only texts that may have a label go through the join.
-    _, candidates = split_by_id(documents.select("doc_id", "text"), labels, "doc_id")
-    model = toxicity.fit_toxicity_model(candidates.join(labels, "doc_id").select("text", "toxic"))
+    model = toxicity.fit_toxicity_model(toxicity.labelled_texts(documents, labels))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
