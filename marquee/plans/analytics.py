@@ -158,8 +158,7 @@ def director_actor_pairs(principals: DataFrame, ratings: DataFrame, min_titles:
     actors = acting_credits(principals).select("tconst", F.col("nconst").alias("actor"))
     rated = ratings.groupBy("tconst").agg(F.first("averageRating", ignorenulls=True).alias("_r"))
     pairs = (
-        directors.distinct()
-        .join(actors.distinct(), "tconst")
+        pair_by_title(directors.distinct(), actors.distinct(), "director", "actor", principals)
         .where(F.col("director") != F.col("actor"))
         .join(rated, "tconst", "left")
     )

@@ -3,8 +3,8 @@
 * Distinct co-stars use mergeable HyperLogLog sketches: one sketch per title,
   unioned per actor, so no list of co-star pairs is ever built.
 * Rating quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary).
-* Heavy actors use Misra-Gries summaries: each task keeps at most ``k`` counters
-  while it streams its rows, and the small summaries are summed afterwards.
+* Heavy actors use Spark's ``approx_top_k``: each task keeps a bounded number of counters
+  while it reads its rows, and these small summaries are merged afterwards.
 * The stratified sample decides per title from a seeded hash of its id, so the
   same seed picks the same titles however the data is partitioned.
 """
