@@ -1,7 +1,7 @@
 """Removing byte strings that occur more than once in a corpus.
 
 A string of ``length`` bytes is repeated if it starts at two places anywhere. All
-bytes covered by repeated strings go. Finding them takes four steps, none of which
+bytes covered by repeated strings go. Finding them takes five steps, none of which
 brings the corpus, or all places of one passage, together:
 
 1. Anchors. Each string has one anchor: its ``PIECE``-byte piece with the least
@@ -11,11 +11,15 @@ brings the corpus, or all places of one passage, together:
 2. Stretches. For anchors seen more than once, consecutive string starts with the
    same anchor form a stretch of text. Equal stretches are counted, not kept: a
    passage copied a million times is one row with its count.
-3. Suffix arrays. Anchors with several different stretches go, in blocks of bounded
+3. Sides. A string reaches at least half of its other bytes to the left or to the right
+   of its anchor. Stretches whose anchor is alone with its left and with its right side
+   repeat nothing, so their texts are never moved. The others send theirs from one
+   document each.
+4. Suffix arrays. Anchors with several different stretches go, in blocks of bounded
    size, through a Burrows-Wheeler transform (``repeated_starts``). An anchor with
    very many different stretches is first dealt out again by longer pieces, up to
    the whole string, which again keeps equal strings together.
-4. Removal. Only texts with something to remove are read a second time in full.
+5. Removal. Only texts with something to remove are read a second time in full.
 """
 
 from __future__ import annotations
@@ -24,12 +28,13 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import cut
-from marquee.llm.keyfilter import build_filter
+from marquee.llm.keyfilter import KeyFilter, build_filter
 from marquee.llm.texthash import text_buffer, window_hashes
 
 PIECE_SHARES = (0.25, 0.6, 0.85, 0.97, 1.0)
@@ -39,7 +44,7 @@ CROWDED = 2000
 BLOCK_BYTES = 1 << 20
 _SLICE = 1 << 19
 _U = np.uint64
-_PLACE = "anchor long, stretch long, id long, start long, starts int"
+_PLACE = "anchor long, stretch long, id long, start long, starts int, left long, right long"
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -133,7 +138,7 @@ def repeated_starts(stretches: list[bytes], starts: list[int], counts: list[int]
 
 
 def _anchored(data: np.ndarray, limits: np.ndarray, length: int, piece: int):
-    """Stretches of ``data`` as (anchor, first start, number of starts).
+    """Stretches of ``data`` as (anchor, its place, first start, number of starts).
 
     ``limits`` are text ends: a string must end before the next one.
     """
@@ -163,15 +168,15 @@ def _anchored(data: np.ndarray, limits: np.ndarray, length: int, piece: int):
         stop = np.append(np.flatnonzero(fresh), n)
         stop = stop[np.searchsorted(stop, first, "right")]
         stop = np.minimum(stop, limits[text[first]] - length + 1 - base)
-        anchor = hashes[(least[first] & _U((1 << 24) - 1)).astype(np.int64)]
-        yield anchor, first + base, stop - first
+        place = (least[first] & _U((1 << 24) - 1)).astype(np.int64)
+        yield hashes[place], place + base, first + base, stop - first
 
 
 def _anchors(length: int, piece: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
-            for anchor, _, _ in _anchored(data, offsets[1:], length, piece):
+            for anchor, *_ in _anchored(data, offsets[1:], length, piece):
                 value, count = np.unique(anchor, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(count)], ["anchor", "n"])
 
@@ -182,27 +187,54 @@ def _digest(body: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), "little", signed=True)
 
 
-def _stretches(length: int, piece: int, wanted, bodies: bool):
-    """Places of the stretches of wanted anchors, or else their text, each once per slice."""
+def _sides(data: np.ndarray, place: np.ndarray, first: np.ndarray, end: np.ndarray, length: int, piece: int):
+    """Digests of each anchor with its left and with its right side, None where no string reaches that far."""
+    half = -(-(length - piece) // 2)
+    spans = list(zip(place.tolist(), first.tolist(), end.tolist()))
+    left = [_digest(data[p - half : p + piece].tobytes()) if p - half >= a else None for p, a, _ in spans]
+    right = [_digest(data[p : p + piece + half].tobytes()) if p + piece + half <= b else None for p, _, b in spans]
+    return pa.array(left, pa.int64()), pa.array(right, pa.int64())
+
+
+def _places(length: int, piece: int, wanted: KeyFilter):
+    """Places, digests and sides of the stretches of wanted anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for anchor, first, starts in _anchored(data, offsets[1:], length, piece):
+            for anchor, place, first, starts in _anchored(data, offsets[1:], length, piece):
                 keep = wanted.may_hold(anchor)
-                anchor, first, starts = anchor[keep].view(np.int64), first[keep], starts[keep]
-                cuts = zip(first.tolist(), (first + starts + length - 1).tolist())
-                found = [data[a:b].tobytes() for a, b in cuts]
-                if bodies:
-                    once = {(a, _digest(body)): body for a, body in zip(anchor.tolist(), found)}
-                    columns = [pa.array([a for a, _ in once], pa.int64()), pa.array([d for _, d in once], pa.int64())]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(once.values(), pa.binary())], ["anchor", "stretch", "body"])
-                    continue
+                anchor, place, first, starts = anchor[keep].view(np.int64), place[keep], first[keep], starts[keep]
+                end = first + starts + length - 1
                 text = np.searchsorted(offsets, first, "right") - 1
-                columns = [anchor, np.array([_digest(body) for body in found], np.int64), ids[text].astype(np.int64)]
+                found = [_digest(data[i:j].tobytes()) for i, j in zip(first.tolist(), end.tolist())]
+                columns = [anchor, np.array(found, np.int64), ids[text].astype(np.int64)]
                 columns += [first - offsets[text], starts.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "stretch", "id", "start", "starts"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c) for c in columns), *_sides(data, place, first, end, length, piece)],
+                    ["anchor", "stretch", "id", "start", "starts", "left", "right"],
+                )
+
+    return run
+
+
+def _bodies(length: int, piece: int, wanted: KeyFilter, senders: KeyFilter):
+    """Texts of stretches of wanted anchors, where the digest combined with the document's key is a sender."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(0))
+            keys = batch.column(1).to_numpy()
+            for anchor, _, first, starts in _anchored(data, offsets[1:], length, piece):
+                keep = wanted.may_hold(anchor)
+                anchor, first, starts = anchor[keep].view(np.int64), first[keep], starts[keep]
+                found = [data[i:j].tobytes() for i, j in zip(first.tolist(), (first + starts + length - 1).tolist())]
+                digest = np.array([_digest(body) for body in found], np.int64)
+                sends = senders.may_hold(digest ^ keys[np.searchsorted(offsets, first, "right") - 1])
+                once = {(anchor[k].item(), digest[k].item()): found[k] for k in np.flatnonzero(sends)}
+                columns = [pa.array([a for a, _ in once], pa.int64()), pa.array([d for _, d in once], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(once.values(), pa.binary())], ["anchor", "stretch", "body"])
 
     return run
 
@@ -250,7 +282,7 @@ def _deal_again(length: int, piece: int):
             rows = []
             for anchor, stretch, count, body in zip(*(batch.column(k).to_pylist() for k in range(4))):
                 data = np.frombuffer(body, np.uint8)
-                for finer, first, starts in _anchored(data, np.array([len(data)]), length, piece):
+                for finer, _, first, starts in _anchored(data, np.array([len(data)]), length, piece):
                     for a, at, n in zip(finer.view(np.int64).tolist(), first.tolist(), starts.tolist()):
                         part = body[at : at + n + length - 1]
                         rows.append((anchor, stretch, at, a, _digest(part), n, count, part))
@@ -265,8 +297,9 @@ def _deal_again(length: int, piece: int):
 def _repeated(stretches: DataFrame, bodies: Callable[[DataFrame], DataFrame], length: int, level: int) -> DataFrame:
     """``(anchor, stretch, repeated)`` of counted stretches; repeated holds ranges of starts.
 
-    ``bodies`` gives the texts of the stretches of some anchors. An anchor with one
-    kind of stretch needs none: all its strings repeat if the stretch does.
+    ``bodies`` gives the texts of those of the given stretches that may repeat a string
+    of another. An anchor with one kind of stretch needs none: all its strings repeat if
+    the stretch does.
     """
     sizes = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("places")).where("places > 1")
     sized = cut(stretches.join(sizes, "anchor"))
@@ -274,7 +307,7 @@ def _repeated(stretches: DataFrame, bodies: Callable[[DataFrame], DataFrame], le
         "anchor", "stretch", F.array(F.lit(0), F.col("starts").cast("int")).alias("repeated")
     )
     sized = sized.where("kinds > 1")
-    sized = cut(sized.join(bodies(sized.select("anchor").distinct()), ["anchor", "stretch"]))
+    sized = cut(sized.join(bodies(sized), ["anchor", "stretch"]))
     last = level + 1 == len(PIECE_SHARES)
     mixed = sized if last else sized.where(f"kinds <= {CROWDED}")
     compared = (
@@ -349,12 +382,21 @@ def remove_repeats(
     anchors = texts.select("text").mapInArrow(_anchors(length, piece), "anchor long, n long")
     again = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     wanted = build_filter(again, "anchor")
-    places = cut(texts.mapInArrow(_stretches(length, piece, wanted, bodies=False), _PLACE))
-    stretches = places.groupBy("anchor", "stretch").agg(F.first("starts").alias("starts"), F.count("*").alias("n"))
+    places = cut(texts.mapInArrow(_places(length, piece, wanted), _PLACE))
+    stretches = places.groupBy("anchor", "stretch").agg(
+        *(F.first(c).alias(c) for c in ("starts", "left", "right")), F.count("*").alias("n"), F.min("id").alias("sender")
+    )
 
-    def bodies(anchors: DataFrame) -> DataFrame:
-        found = _stretches(length, piece, build_filter(anchors, "anchor"), bodies=True)
-        texts_of = texts.mapInArrow(found, "anchor long, stretch long, body binary")
+    def bodies(mixed: DataFrame) -> DataFrame:
+        sides = mixed.select(F.explode(F.array("left", "right")).alias("side"), "n").where("side is not null")
+        shared = build_filter(sides.groupBy("side").agg(F.sum("n").alias("n")).where("n > 1"), "side")
+        may_repeat = F.pandas_udf(lambda side: pd.Series(shared.may_hold(side.to_numpy())), "boolean")
+        # Every stretch has at least one side.
+        likely = mixed.where(may_repeat(F.coalesce("left", "right")) | may_repeat(F.coalesce("right", "left")))
+        senders = build_filter(likely.select(F.col("stretch").bitwiseXOR(F.xxhash64("sender")).alias("key")), "key")
+        found = _bodies(length, piece, wanted, senders)
+        keyed = texts.select("text", F.xxhash64("id").alias("key"))
+        texts_of = keyed.mapInArrow(found, "anchor long, stretch long, body binary")
         return texts_of.groupBy("anchor", "stretch").agg(F.first("body").alias("body"))
 
     repeated = _repeated(cut(stretches), bodies, length, 0).where(F.size("repeated") > 0)
