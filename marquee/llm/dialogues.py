@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PART_BYTES = 16 << 20
 PART_TURNS = 64
 
 
@@ -21,6 +22,7 @@ def rotate_perspectives(
     speaker_column: str = "role",
     text_column: str = "text",
     narrator: str = "system",
+    part_bytes: int = PART_BYTES,
     part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Render each conversation once per speaker, in the order of its turn numbers.
@@ -31,8 +33,9 @@ def rotate_perspectives(
     ``<|im_start|>assistant\\n...<|im_end|>\\n``; others are headed
     ``user name=...``, and the ``narrator`` (never a perspective) by its own name.
 
-    A conversation is cut into parts at every ``part_turns`` turn numbers, so one that
-    never ends does not have to fit in one row; most have part 0 alone. Exact copies
+    A conversation comes out whole, as part 0. Only one of more than ``part_bytes`` bytes
+    would not fit in one row and is cut at every ``part_turns`` turn numbers; each later
+    part then begins with the narrator's first turn again. Exact copies
     of a turn are rendered once, different texts for one turn number in text order.
     A null speaker is the user ``unknown`` and no perspective; a null text is empty;
     rows without conversation or turn number are left out.
@@ -51,9 +54,21 @@ def rotate_perspectives(
     speakers = (
         said.where(F.col("speaker") != narrator).select("conv_id", F.col("speaker").alias("perspective")).distinct()
     )
-    parts = said.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "words"))).alias("turns")
+    turn = F.struct("turn", "speaker", "words")
+    large = (
+        said.groupBy("conv_id")
+        .agg(F.sum(F.octet_length("words")).alias("size"), F.min(F.when(F.col("speaker") == narrator, turn)).alias("opening"))
+        .where(F.col("size") > part_bytes)
     )
+    part_of = lambda number: F.floor(number / part_turns)
+    part = F.when(F.col("size").isNull(), F.lit(0).cast("long")).otherwise(part_of(F.col("turn")))
+    parts = (
+        said.join(large, "conv_id", "left")
+        .groupBy("conv_id", part.alias("part"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("opening").alias("opening"))
+    )
+    later = part_of(F.col("opening.turn")) < F.col("part")
+    parts = parts.select("conv_id", "part", F.when(later, F.concat(F.array("opening"), "turns")).otherwise(F.col("turns")).alias("turns"))
     own = lambda t: t["speaker"].eqNullSafe(F.col("perspective"))
     head = lambda t: (
         F.when(own(t), F.lit("assistant"))

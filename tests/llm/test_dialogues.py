@@ -37,9 +37,26 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert "<|im_start|>user name=ann\nHi" in got[1, "ben"].text
 
 
-def test_long_conversations_come_in_parts(spark):
+def test_long_conversations_stay_whole(spark):
+    turns = spark.range(200).selectExpr("7L as conv_id", "id as turn", "concat('s', id % 2) as role", "cast(id as string) as text")
+    got = rotate_perspectives(turns).collect()
+    assert {(r.perspective, r.part, len(r.masks)) for r in got} == {("s0", 0, 100), ("s1", 0, 100)}
+
+
+def test_later_parts_begin_with_the_system_turn(spark):
+    # Invented chat turns; the system speaks at turn 12, so the first part has nothing to repeat.
+    said = "case id when 12 then 'system' else 'user' end as role"
+    turns = spark.range(40).selectExpr("7L as conv_id", "id as turn", said, "concat('t', id) as text")
+    got = {r.part: r for r in rotate_perspectives(turns, part_bytes=50, part_turns=10).collect()}
+    assert sorted(got) == [0, 1, 2, 3]
+    assert [r.text.count("<|im_start|>system\nt12<|im_end|>") for _, r in sorted(got.items())] == [0, 1, 1, 1]
+    assert got[3].text.startswith("<|im_start|>system\nt12<|im_end|>\n<|im_start|>assistant\nt30<|im_end|>")
+    assert [got[3].text[m.start : m.end] for m in got[3].masks] == [f"t{k}<|im_end|>" for k in range(30, 40)]
+
+
+def test_too_large_conversations_come_in_parts(spark):
     turns = spark.range(1000).selectExpr("7L as conv_id", "id as turn", "concat('s', id % 3) as role", "cast(id as string) as text")
-    got = rotate_perspectives(turns, part_turns=100).collect()
+    got = rotate_perspectives(turns, part_bytes=1000, part_turns=100).collect()
     assert len(got) == 30
     one = "".join(r.text for r in sorted(got, key=lambda r: r.part) if r.perspective == "s1")
     assert [x.split("\n")[1].removesuffix("<|im_end|>") for x in one.split("<|im_start|>")[1:]] == [str(i) for i in range(1000)]
