@@ -6,12 +6,15 @@ edit between them, so an alignment whose score (shared words less edits) is s ho
 least s - 1 seeds. Only where a text has that many of an item's seeds close together is
 the item aligned with it, word by word, by the Smith-Waterman method. This loses no match.
 
+A few words in common are no sign of copying, so short items must occur word for word.
+
 Items are handed to the tasks in batches of bounded size; the texts never move.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,9 @@ from marquee.llm.texthash import Words, mix, slices, text_buffer, unpunctuated
 
 SEED_WORDS = 2
 LEAST_WORDS = 8
+"""Shorter items are only found verbatim."""
+LETTERS_PER_WORD = 3
+"""How many characters of a script without spaces are about as telling as a word."""
 BATCH_BYTES = 16 << 20
 """Text of the items that are searched for at a time."""
 _CELLS = 1 << 19
@@ -31,15 +37,22 @@ _U = np.uint64
 class _Items:
     """Words and seeds of a batch of items, and how many of the seeds a match has at least."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array, least_share: float):
-        data, offsets = text_buffer(texts)
-        words = Words(unpunctuated(data), offsets)
+    def __init__(self, ids: np.ndarray, texts: pa.Array, least_share: float, least_words: int):
+        words, letters = split_words(*text_buffer(texts))
         self.ids, self.first, self.words = ids, words.first, words.hashes
-        seeds = _seeds(words)
-        size = np.diff(words.first)[words.text] if len(words.text) else np.zeros(0, np.int64)
+        size = np.diff(words.first)
+        weight = np.bincount(words.text, np.where(letters, 1 / LETTERS_PER_WORD, 1), len(size))
+        long = weight > LEAST_WORDS - 1e-6
         place = np.arange(len(words.hashes))
-        inside = (place + SEED_WORDS <= words.first[1:][words.text]) & (size >= LEAST_WORDS)
-        self._keep_rare(place[inside], words.text[inside], seeds[inside], least_share)
+        inside = (place + SEED_WORDS <= words.first[1:][words.text]) & long[words.text]
+        self._keep_rare(place[inside], words.text[inside], _seeds(words)[inside], least_share)
+        self.verbatim = {}
+        """Sorted hashes of the short items of each length, and their items."""
+        for length in np.unique(size[~long & (size >= max(least_words, 1))]).tolist():
+            owner = np.flatnonzero(~long & (size == length))
+            whole = _seeds(words, length)[words.first[owner]]
+            order = np.argsort(whole, kind="stable")
+            self.verbatim[length] = whole[order], owner[order]
 
     def _keep_rare(self, at: np.ndarray, owner: np.ndarray, seeds: np.ndarray, least_share: float) -> None:
         """Leave out seeds that many items share, half as many per item as a match must have.
@@ -59,25 +72,53 @@ class _Items:
         self.at, self.owner, self.seeds = at[rare], owner[rare], seeds[rare]
 
 
-def _seeds(words: Words) -> np.ndarray:
-    """Hash of the SEED_WORDS words from each word on (across text ends as well)."""
-    padded = np.append(words.hashes, np.zeros(SEED_WORDS - 1, _U))
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces between words begin and end in UTF-8 bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second = data[at], data[np.minimum(at + 1, len(data) - 1)]
+    han_or_kana = (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xF0) & (second >= 0xA0)
+    thai_or_lao = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    burmese_or_khmer = (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    at = at[han_or_kana | thai_or_lao | burmese_or_khmer]
+    return at, at + np.where(data[at] == 0xF0, 4, 3)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Words of texts, and which of them are single characters of a script without spaces."""
+    data = unpunctuated(data)
+    begins, ends = _unspaced(data)
+    if not len(begins):
+        words = Words(data, offsets)
+        return words, np.zeros(len(words.hashes), bool)
+    # Full stops, commas and brackets of these scripts separate words as ASCII ones do.
+    wide = np.flatnonzero(data[:-2] >= 0xE3)
+    marks = (data[wide] == 0xE3) & (data[wide + 1] == 0x80) | (data[wide] == 0xEF) & (data[wide + 1] == 0xBC) & (data[wide + 2] < 0x90)
+    data[wide[marks][:, None] + np.arange(3)] = 0x20
+    gaps = np.union1d(begins, ends)
+    words = Words(np.insert(data, gaps, 0x20), offsets + np.searchsorted(gaps, offsets))
+    letters = np.isin(words.starts, begins + np.searchsorted(gaps, begins, "right"))
+    return words, letters
+
+
+def _seeds(words: Words, size: int = SEED_WORDS) -> np.ndarray:
+    """Hash of the ``size`` words from each word on (across text ends as well)."""
+    padded = np.append(words.hashes, np.zeros(size - 1, _U))
     seed = np.zeros(len(words.hashes), _U)
-    for k in range(SEED_WORDS):
+    for k in range(size):
         seed = seed * _U(0xD6E8FEB86659FD93) + padded[k : k + len(seed)]
     return mix(seed)
 
 
-def _hits(words: Words, sorted_seeds: np.ndarray) -> np.ndarray:
+def _hits(words: Words, sorted_seeds: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
     """Places of words where one of the seeds begins, without crossing into the next text."""
-    seeds = _seeds(words)
+    seeds = _seeds(words, size)
     # A small table of leading bits settles nearly all places without a search.
     table = np.zeros(1 << 20, bool)
     table[(sorted_seeds >> _U(44)).astype(np.int64)] = True
     maybe = np.flatnonzero(table[(seeds >> _U(44)).astype(np.int64)])
     at = np.minimum(np.searchsorted(sorted_seeds, seeds[maybe]), len(sorted_seeds) - 1)
     maybe = maybe[sorted_seeds[at] == seeds[maybe]]
-    return maybe[maybe + SEED_WORDS <= words.first[1:][words.text[maybe]]]
+    return maybe[maybe + size <= words.first[1:][words.text[maybe]]]
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +147,9 @@ def _search(shared, least_share: float):
         for batch in batches:
             found: dict[tuple[int, int], tuple[float, int]] = {}
             data, offsets = text_buffer(batch.column(1))
-            for i, j in slices(offsets) if len(items.seeds) else ():
-                words = Words(unpunctuated(data[offsets[i] : offsets[j]]), offsets[i : j + 1] - offsets[i])
-                for item, text, score, end in _aligned(items, words):
+            for i, j in slices(offsets):
+                words, _ = split_words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+                for item, text, score, end in chain(_aligned(items, words), _verbatim(items, words)):
                     size = int(items.first[item + 1] - items.first[item])
                     if score >= least_share * size and score / size > found.get((i + text, item), (0,))[0]:
                         found[i + text, item] = (score / size, end)
@@ -126,8 +167,22 @@ def _search(shared, least_share: float):
     return run
 
 
+def _verbatim(items: _Items, words: Words) -> Iterator[tuple[int, int, int, int]]:
+    """(item, text, score, last word) of the first place where a text holds a short item."""
+    for size, (whole, owner) in items.verbatim.items():
+        hits = _hits(words, whole, size)
+        text, hashes = words.text[hits], _seeds(words, size)[hits]
+        _, first = np.unique(np.stack([text.astype(_U), hashes], 1), axis=0, return_index=True)
+        low, high = np.searchsorted(whole, hashes[first]), np.searchsorted(whole, hashes[first], "right")
+        for hit, a, b in zip(first.tolist(), low.tolist(), high.tolist()):
+            last = int(hits[hit] + size - 1 - words.first[text[hit]])
+            yield from ((int(item), int(text[hit]), size, last) for item in owner[a:b])
+
+
 def _aligned(items: _Items, words: Words) -> Iterator[tuple[int, int, int, int]]:
     """(item, text, score, last word) of every alignment that has enough seeds."""
+    if not len(items.seeds):
+        return
     hits = _hits(words, items.seeds)
     seeds = _seeds(words)[hits]
     low, high = np.searchsorted(items.seeds, seeds), np.searchsorted(items.seeds, seeds, "right")
@@ -174,15 +229,20 @@ def benchmark_matches(
     item_column: str = "item_id",
     item_text_column: str = "text",
     least_share: float = 0.35,
+    least_words: int = 1,
 ) -> DataFrame:
     """Pairs of a text and a benchmark item it contains, whole or edited.
 
     ``score`` is the alignment score over the item's words, 1 for a verbatim copy;
     pairs under ``least_share`` are left out. ``last_word`` is where in the text the
-    match ends, counted in words from 0. Case and ASCII punctuation do not matter.
-    Items of fewer than LEAST_WORDS words would match ordinary prose and are not
-    searched for; null texts match nothing. Items that repeat are all reported, and
-    so are repeated rows of ``documents``. Other columns are not read.
+    match ends, counted in words from 0. The case of A-Z and punctuation do not matter.
+    Characters of scripts without spaces, such as Chinese or Thai, count as words.
+
+    Items of fewer than LEAST_WORDS words (or three times as many such characters) are
+    found only where they occur word for word. Ordinary prose may hold very short ones by
+    chance; those under ``least_words`` are not searched for. Null texts and items without a word
+    match nothing. Items that repeat are all reported, and so are repeated rows of
+    ``documents``. Other columns are not read.
     """
     spark = documents.sparkSession
     kind = documents.schema[id_column].dataType.simpleString()
@@ -193,7 +253,7 @@ def benchmark_matches(
     batches, matches = max(1, -(-size // BATCH_BYTES)), None
     for k in range(batches):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(batches)) == k).toArrow()
-        part = _Items(own.column("item_id").to_numpy(), own.column("text"), least_share)
+        part = _Items(own.column("item_id").to_numpy(), own.column("text"), least_share, least_words)
         found = texts.mapInArrow(
             _search(spark.sparkContext.broadcast(part), least_share),
             f"doc_id {kind}, item_id long, score double, last_word long",

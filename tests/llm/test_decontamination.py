@@ -84,3 +84,36 @@ def test_no_rows(spark):
     some = spark.createDataFrame([(1, 1, "a b c d e f g h i")], none.schema)
     for docs, bench in ((none, some), (some, none), (none, none)):
         assert benchmark_matches(docs, bench).collect() == []
+
+
+def test_short_items_are_found_verbatim(spark):
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame(
+        [
+            (1, "He asked: what is the CAPITAL of Peru? Nobody knew."),
+            (2, "What is the old capital of Peru"),
+            (3, "what is the capital of"),
+            (4, "Peru"),
+            (5, "x " * 200_000 + "what is the capital of peru " * 3),
+            (6, None),
+            (7, ""),
+        ],
+        schema,
+    )
+    bench = [(1, "What is the capital of Peru?"), (2, "what is the capital of peru"), (3, "Peru"), (4, "?"), (5, None)]
+    bench = spark.createDataFrame(bench, "item_id long, text string")
+    got = [tuple(r) for r in benchmark_matches(docs, bench).collect()]
+    sentence = [(1, 1, 1.0, 7), (1, 2, 1.0, 7), (5, 1, 1.0, 200_005), (5, 2, 1.0, 200_005)]
+    assert sorted(got) == sorted(sentence + [(1, 3, 1.0, 7), (2, 3, 1.0, 6), (4, 3, 1.0, 0), (5, 3, 1.0, 200_005)])
+    assert sorted(tuple(r) for r in benchmark_matches(docs, bench, least_words=5).collect()) == sentence
+
+
+def test_scripts_without_spaces(spark):
+    question, long = "秘鲁的首都是哪里？", "从前有一个小村庄，村里的人每天早上都去河边打水，然后回家做饭，日子过得很平静。"
+    edited = long.replace("每天早上", "每天晚上").replace("回家", "回到家里")
+    texts = [question, f"请问{question}谢谢", "秘鲁的老首都是哪里", long, f"abc{edited}def", "村里的人都很好", "กรุงเทพเป็นเมืองหลวง"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, question), (1, long), (2, "เมืองหลวง")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in benchmark_matches(docs, bench).collect()}
+    assert set(got) == {(0, 0), (1, 0), (3, 1), (4, 1), (6, 2)}
+    assert got[3, 1] == 1 and 0.7 < got[4, 1] < 1
