@@ -28,6 +28,8 @@ from marquee.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.35
 REPEAT_BYTES = 200
+LEAST_BENCHMARK_WORDS = 5
+"""Ordinary prose may hold shorter benchmark items by chance, which is no reason to drop a document."""
 
 
 def row_by_row(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -87,7 +89,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @row_by_row
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or edited."""
-    leaks = cut(benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
+    found = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"), least_words=LEAST_BENCHMARK_WORDS)
+    leaks = cut(found.select("doc_id").distinct())
     return drop_ids(docs, leaks, "doc_id")
 
 
