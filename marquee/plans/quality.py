@@ -25,17 +25,23 @@ def _flagged_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(key).distinct().withColumn(flag, F.lit(True))
 
 
-def orphan_credits(principals: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
-    """Credit rows whose title or person does not exist; missing = title, person or both."""
+def with_missing(principals: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
+    """Credits with what they refer to in vain as ``missing``: title, person, both or null."""
     t = _flagged_keys(titles, "tconst", "_t")
     p = _flagged_keys(people, "nconst", "_p")
-    joined = principals.select("tconst", "ordering", "nconst").join(t, "tconst", "left").join(p, "nconst", "left")
+    joined = principals.join(t, "tconst", "left").join(p, "nconst", "left")
     missing = (
         F.when(F.col("_t").isNull() & F.col("_p").isNull(), F.lit("both"))
         .when(F.col("_t").isNull(), F.lit("title"))
         .when(F.col("_p").isNull(), F.lit("person"))
     )
-    return joined.select("tconst", "ordering", "nconst", missing.alias("missing")).where(F.col("missing").isNotNull())
+    return joined.select(*principals.columns, missing.alias("missing"))
+
+
+def orphan_credits(principals: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
+    """Credit rows whose title or person does not exist; missing = title, person or both."""
+    credits = principals.select("tconst", "ordering", "nconst")
+    return with_missing(credits, titles, people).where(F.col("missing").isNotNull())
 
 
 def orphan_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
