@@ -8,6 +8,7 @@ from collections import Counter, defaultdict, deque
 import pyarrow.parquet as pq
 import pytest
 
+from marquee.operators import graph
 from marquee.plans import approximate as AP
 from marquee.plans import graphs as G
 from tests.conftest import assert_same_rows
@@ -185,3 +186,15 @@ def test_heavy_actors_with_few_tracked(spark):
     got = {r.nconst: r.approx_credits for r in AP.approx_heavy_actors(credits, share=0.05, tracked=200).collect()}
     assert set(got) == {"hot", "warm"}
     assert all(abs(got[k] - n) <= 4 * len(keys) / 200 for k, n in (("hot", 3000), ("warm", 800)))
+
+
+def test_scores_need_no_list_of_edges(spark, monkeypatch):
+    written = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: written.append(cut(df)) or written[-1])
+    # Two casts of 200 that share one person, and someone who acted alone.
+    rows = [(t, f"n{k}", "actor") for t, a in (("t1", 0), ("t2", 199)) for k in range(a, a + 200)] + [("t3", "alone", "actor")]
+    score = {r.nconst: r.score for r in graph.pagerank(spark.createDataFrame(rows, "tconst string, nconst string, category string")).collect()}
+    assert len(score) == 400 and sum(score.values()) == pytest.approx(1)
+    assert score["n199"] == max(score.values()) and score["alone"] == min(score.values())
+    assert max(df.count() for df in written) <= len(rows)
