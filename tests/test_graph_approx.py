@@ -198,3 +198,14 @@ def test_scores_need_no_list_of_edges(spark, monkeypatch):
     assert len(score) == 400 and sum(score.values()) == pytest.approx(1)
     assert score["n199"] == max(score.values()) and score["alone"] == min(score.values())
     assert max(df.count() for df in written) <= len(rows)
+
+
+def test_triangles_list_no_pairs_of_neighbours(spark):
+    # Everyone in a cast of 40 is in a triangle with any two others; the guest of a second title is in one.
+    rows = [("t1", f"n{k}", "actor") for k in range(40)] + [("t2", n, "actor") for n in ("n0", "n1", "guest")]
+    triangles = graph.triangle_counts(spark.createDataFrame(rows, "tconst string, nconst string, category string"))
+    assert {r.nconst: r.triangles for r in triangles.collect()} == {
+        f"n{k}": 39 * 38 // 2 + (k < 2) for k in range(40)
+    } | {"guest": 1}
+    # The lists of neighbours are compared whole.
+    assert "array_intersect" in triangles._jdf.queryExecution().optimizedPlan().toString()
