@@ -105,10 +105,14 @@ def actor_genre_profile(principals: DataFrame, titles: DataFrame) -> DataFrame:
 
 def cast_size_per_title(principals: DataFrame, titles: DataFrame) -> DataFrame:
     """Per credited title: credit rows, distinct people, distinct actors, and its type."""
-    sizes = principals.groupBy("tconst").agg(
-        F.count(F.lit(1)).alias("credits"),
-        F.countDistinct("nconst").alias("people"),
-        F.countDistinct(F.when(is_acting_credit("category"), F.col("nconst"))).alias("actors"),
+    # One row per person and title first: distinct counts side by side would copy every credit.
+    people = principals.groupBy("tconst", "nconst").agg(
+        F.count(F.lit(1)).alias("credits"), F.max(F.coalesce(is_acting_credit("category"), F.lit(False))).alias("acts")
+    )
+    sizes = people.groupBy("tconst").agg(
+        F.sum("credits").alias("credits"),
+        F.count("nconst").alias("people"),
+        F.count(F.when(F.col("acts"), F.col("nconst"))).alias("actors"),
     )
     types = titles.groupBy("tconst").agg(F.first("titleType").alias("titleType"))
     return sizes.join(types, "tconst", "left").select("tconst", "titleType", "credits", "people", "actors")

@@ -87,3 +87,14 @@ def test_duplicate_titles_match_plain_python(spark, data_root, where):
     got = {(r.norm, r.startYear, r.titleType, r.titles, tuple(r.tconsts))
            for r in Q.run_duplicate_title_candidates(spark, folder).collect()}
     assert got == want
+
+
+def test_cast_sizes_read_each_credit_once(spark):
+    credits = spark.createDataFrame(
+        [("t1", "n1", "actor"), ("t1", "n1", "writer"), ("t1", "n1", None), ("t1", "n2", "writer"), ("t1", None, "actor")],
+        "tconst string, nconst string, category string",
+    )
+    sizes = A.cast_size_per_title(credits, spark.createDataFrame([("t1", "movie")], "tconst string, titleType string"))
+    assert [tuple(r) for r in sizes.collect()] == [("t1", "movie", 5, 2, 1)]
+    # Expand is the step by which Spark copies rows for distinct counts side by side.
+    assert "Expand" not in sizes._jdf.queryExecution().optimizedPlan().toString()
