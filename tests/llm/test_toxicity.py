@@ -38,6 +38,18 @@ def test_joined_words_score_alike(spark, monkeypatch):
     assert [s for _, s in joined] == pytest.approx([s for _, s in shared])
 
 
+def test_the_word_before_counts(spark):
+    # Made-up texts: both classes use the same words, only their order differs.
+    rng = random.Random(5)
+    fill = [f"word{k}" for k in range(200)]
+    phrases = ["blue bird", "red stone"], ["red bird", "blue stone"]
+    rows = [(" ".join(rng.sample(fill, 3) + rng.sample(phrases[k % 2], 2)), k % 2) for k in range(4000)]
+    model = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame(list(enumerate([*phrases[0], *phrases[1]])), "doc_id long, text string")
+    score = [r.score for r in score_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert max(score[:2]) < 0.5 < min(score[2:])
+
+
 def test_texts_with_labels_are_the_same_however_joined(spark):
     docs = spark.createDataFrame([(1, "a", 0), (2, None, 0), (2, "b", 0), (None, "c", 0), (4, "d", 0)], "doc_id long, text string, toxic int")
     labels = spark.createDataFrame([(1, 1), (2, 0), (9, 1)], "doc_id long, toxic int")
