@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from marquee.operators import casts
 from marquee.operators.casts import pair_by_title
+from marquee.operators.graph import edges
 
 
 def test_large_cast_is_spread(spark):
@@ -26,3 +28,14 @@ def test_small_casts_take_the_plain_join(spark):
     other = credits.withColumnRenamed("nconst", "costar")
     pairs = pair_by_title(credits, other, "nconst", "costar", credits)
     assert pairs.count() == 4
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(casts, "PAIRS_PER_TASK", 1000)
+    members = spark.range(4000).selectExpr("concat('tt', id % 400) as tconst", "id % 1300 as person")
+    found = edges(members)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 30 and max(per_task) < 1500
+    a, b = members.withColumnRenamed("person", "src"), members.withColumnRenamed("person", "dst")
+    plain = a.join(b, "tconst").where("src < dst").select("src", "dst").distinct()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
