@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import is_acting_credit
 from marquee.functions.ranking import top_k_per_group
-from marquee.operators.casts import pair_by_title
+from marquee.operators.casts import measure_casts, pair_by_title
 from marquee.operators.credits import acting_credits, decade_genres
+from marquee.operators.graph import memberships
 from marquee.tables import Tables
 
 
@@ -118,17 +119,14 @@ def cast_size_per_title(principals: DataFrame, titles: DataFrame) -> DataFrame:
     return sizes.join(types, "tconst", "left").select("tconst", "titleType", "credits", "people", "actors")
 
 
-def acting_memberships(principals: DataFrame) -> DataFrame:
-    """Distinct (tconst, nconst) pairs of acting credits."""
-    return acting_credits(principals).select("tconst", "nconst").distinct()
-
-
 def shared_title_counts(principals: DataFrame) -> DataFrame:
     """Unordered co-star pairs (nconst_a < nconst_b) with their number of shared titles."""
-    m = acting_memberships(principals)
+    m = memberships(principals)
     a = m.select("tconst", F.col("nconst").alias("nconst_a"))
     b = m.select("tconst", F.col("nconst").alias("nconst_b"))
-    pairs = pair_by_title(a, b, "nconst_a", "nconst_b", principals).where(F.col("nconst_a") < F.col("nconst_b"))
+    casts = measure_casts(principals)
+    pairs = pair_by_title(a, b, "nconst_a", "nconst_b", principals, casts).where(F.col("nconst_a") < F.col("nconst_b"))
+    pairs = casts.deal(pairs.select("nconst_a", "nconst_b"), "nconst_a", "nconst_b")
     return pairs.groupBy("nconst_a", "nconst_b").agg(F.count(F.lit(1)).alias("shared_titles"))
 
 
