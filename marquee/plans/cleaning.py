@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.ingest import catalogue_folder, in_one_table
-from marquee.plans.quality import dedup_credits, with_missing
+from marquee.plans.quality import dedup_credits
 from marquee.session import checkpoint_dir
 from marquee.sources.store import VersionedTable
 from marquee.tables import TABLE_OF_DATASET, TYPED_SCHEMAS, Tables
 
 
+BROADCAST_IDS = 500_000
+"""Unknown ids up to this number are sent to every task (some 30 MB); more are joined by a shuffle."""
+
+
 def tidy_text(column: str) -> Column:
     """Text without white space at its ends and with single spaces inside; null if nothing is left."""
     return F.nullif(F.trim(F.regexp_replace(column, r"(?U)\s+", " ")), F.lit(""))
@@ -49,6 +53,28 @@ def clean_people(people: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def _unknown_ids(credits: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Ids under ``key`` that credits refer to in vain."""
+    checkpoint_dir(credits.sparkSession)
+    unknown = credits.select(key).distinct().join(known.select(key), key, "left_anti").where(F.col(key).isNotNull())
+    unknown = unknown.withColumn(f"_no_{key}", F.lit(True)).checkpoint()
+    return F.broadcast(unknown) if unknown.count() <= BROADCAST_IDS else unknown
+
+
+def credits_with_missing(principals: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
+    """Credits with what they refer to in vain as ``missing``: title, person, both or null.
+
+    Only ids are shuffled to find the unknown ones, not whole credits, as long as those are few.
+    """
+    flagged = principals
+    for key, known in (("tconst", titles), ("nconst", people)):
+        flagged = flagged.join(_unknown_ids(principals, known, key), key, "left")
+    no_title = F.col("tconst").isNull() | F.col("_no_tconst").isNotNull()
+    no_person = F.col("nconst").isNull() | F.col("_no_nconst").isNotNull()
+    missing = F.when(no_title & no_person, "both").when(no_title, "title").when(no_person, "person")
+    return flagged.select(*principals.columns, missing.alias("missing"))
+
+
 def clean_catalogue(
     titles: DataFrame, ratings: DataFrame, principals: DataFrame, people: DataFrame
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -58,18 +84,16 @@ def clean_catalogue(
     copies of a credit; a removed row says what is ``missing``: title, person or both. Cleaning
     the result again changes nothing.
     """
-    checkpoint_dir(principals.sparkSession)
-    # Kept and removed credits come from one pass over the largest table.
-    credits = with_missing(dedup_credits(principals), titles, people).checkpoint()
+    credits = credits_with_missing(principals, titles, people)
     known = titles.select("tconst")
     clean = {
         "title.basics": clean_titles(titles),
         "title.ratings": ratings.join(known, "tconst", "left_semi"),
-        "title.principals": credits.where("missing is null").drop("missing"),
+        "title.principals": dedup_credits(credits.where("missing is null")),
         "name.basics": clean_people(people, titles),
     }
     lost = ratings.join(known, "tconst", "left_anti").withColumn("missing", F.lit("title"))
-    return clean, lost.unionByName(credits.where("missing is not null"), allowMissingColumns=True)
+    return clean, lost.unionByName(credits.where("missing is not null").distinct(), allowMissingColumns=True)
 
 
 def run_clean_catalogue(spark: SparkSession, folder: str) -> DataFrame:

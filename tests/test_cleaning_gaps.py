@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from marquee.plans.cleaning import CLEAN_CATALOGUE_SQL, clean_catalogue, run_clean_catalogue
+from marquee.plans import cleaning
+from marquee.plans.cleaning import CLEAN_CATALOGUE_SQL, clean_catalogue, credits_with_missing, run_clean_catalogue
 from marquee.plans.gaps import PAGE_GAPS_SQL, page_gaps, run_page_gaps
 from marquee.plans.quality import known_for_orphans, orphan_credits, orphan_ratings
 from marquee.sources.pages import lookup_pages
@@ -33,6 +34,26 @@ def test_cleaning_again_changes_nothing(spark, data_root):
         assert rows_of_spark(again[dataset].select(*rows.columns)) == rows_of_spark(rows)
 
 
+def test_whole_credits_are_not_shuffled_to_find_unknown_ids(spark, sf001):
+    t = Tables(spark, sf001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = credits_with_missing(t.title_principals, t.title_basics, t.name_basics)
+        assert "hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("most", [0, 500_000])
+def test_unknown_ids_by_shuffle_or_broadcast(spark, data_root, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "BROADCAST_IDS", most)
+    t = Tables(spark, f"{data_root}/odd")
+    flagged = credits_with_missing(t.title_principals, t.title_basics, t.name_basics)
+    lost = flagged.where("missing is not null").select("tconst", "ordering", "nconst", "missing")
+    assert rows_of_spark(lost) == rows_of_spark(orphan_credits(t.title_principals, t.title_basics, t.name_basics))
+
+
 def test_made_up_faults(spark):
     titles = [
         ("tt1", "movie", "\u00a0A \t\u3000title ", " \u2003", None, 2000, 1999, 0, None),
