@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marquee.operators import casts
-from marquee.operators.casts import pair_by_title
+from marquee.operators.casts import measure_casts, pair_by_title, partners_by_title
 from marquee.operators.graph import edges
+from marquee.plans import profiles
+from tests.conftest import assert_same_rows
 
 
 def test_large_cast_is_spread(spark):
@@ -39,3 +41,20 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     a, b = members.withColumnRenamed("person", "src"), members.withColumnRenamed("person", "dst")
     plain = a.join(b, "tconst").where("src < dst").select("src", "dst").distinct()
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_partners_come_as_one_list_per_title(spark):
+    large = spark.range(1200).selectExpr("'tt1' as tconst", "concat('nm', id) as a")
+    credits = large.unionByName(spark.createDataFrame([("tt2", "nm1"), ("tt2", "nm2")], "tconst string, a string"))
+    others = credits.withColumnRenamed("a", "b")
+    casts_found = measure_casts(credits)
+    lists = partners_by_title(credits, others, "a", "b", credits, casts_found)
+    assert lists.count() == 1200 * 3 + 2
+    pairs = lists.select("tconst", "a", F.explode("partners.b").alias("b"))
+    digest = [F.count("*"), F.sum(F.xxhash64("tconst", "a", "b").cast("decimal(38,0)"))]
+    assert pairs.agg(*digest).first() == credits.join(others, "tconst").agg(*digest).first()
+
+
+def test_costar_names_of_busy_people(spark, sf001, monkeypatch):
+    monkeypatch.setattr(profiles, "BUSY_CREDITS", 20)
+    assert_same_rows(profiles.run_actor_friends(spark, sf001), profiles.ACTOR_FRIENDS_SQL, sf001)
