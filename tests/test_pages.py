@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marquee.plans import page_jobs
-from marquee.sources.pages import PageTable, merge_pages, page_diff, page_json, page_slots, with_stored_at
+from marquee.sources.pages import (
+    PageTable,
+    merge_built_pages,
+    merge_pages,
+    page_diff,
+    page_json,
+    page_slots,
+    with_stored_at,
+)
 from marquee.tables import PAGE, PAGE_COLUMNS
 from tests.conftest import normalize
 
@@ -144,3 +152,13 @@ def test_ranking_report_lines_are_written_in_order(spark, scratch):
     version = write_ranking_report(spark.createDataFrame(rows, "section string, position int, line string").repartition(5), f"{scratch}/report-order")
     written = [r.value for r in spark.read.text(f"{scratch}/report-order/version={version:08d}").collect()]
     assert written == [f"{s} {p}" for s in ("top_genres", "season_hits", "top_actors") for p in (1, 2, 3)]
+
+
+def test_pages_still_to_be_built_are_built_once(spark):
+    stored = with_stored_at(spark.createDataFrame([page("nm1"), page("nm2"), page("nm2"), page(None), page("nm4"), page("nm4")], PAGE), F.lit("2021-01-01"))
+    fresh = spark.createDataFrame([page("nm1", hits=("z",)), page("nm2", titles=9), page("nm3"), page(None)], PAGE)
+    fresh = with_stored_at(fresh.where("name != 'still to be built'"), F.lit("2022-01-01"))
+    merged = merge_built_pages(stored, fresh)
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("still to be built") == 1
+    assert merged.columns == merge_pages(stored, fresh).columns
+    assert sorted(map(str, merged.collect())) == sorted(map(str, merge_pages(stored, fresh).collect()))
