@@ -56,6 +56,30 @@ def test_ids_are_those_of_the_library(vocabulary):
         assert ids[begin:end].tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)[:60]
 
 
+def test_words_of_letters_are_encoded_together(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    calls = []
+
+    class Counted:
+        def __init__(self, inner):
+            self._inner = inner
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self._inner, name)
+
+    monkeypatch.setattr("tokenizers.Tokenizer.from_str", lambda text, make=Tokenizer.from_str: Counted(make(text)))
+    token_files._word_cache.cache_clear()
+    cache = token_files._word_cache(spec)
+    token_files._word_cache.cache_clear()
+    calls.clear()
+    ids, _ = cache.encode(pa.array(["Ordinary words für alle"]))
+    assert calls == ["encode_batch_fast"]
+    assert ids.tolist() == Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode(
+        "Ordinary words für alle", add_special_tokens=False).ids
+
+
 def test_no_rows(spark, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         spec = file.read()
