@@ -46,12 +46,17 @@ def test_whole_credits_are_not_shuffled_to_find_unknown_ids(spark, sf001):
 
 
 @pytest.mark.parametrize("most", [0, 500_000])
-def test_unknown_ids_by_shuffle_or_broadcast(spark, data_root, monkeypatch, most):
+def test_unknown_ids_by_shuffle_or_broadcast(spark, monkeypatch, most):
     monkeypatch.setattr(cleaning, "BROADCAST_IDS", most)
-    t = Tables(spark, f"{data_root}/odd")
-    flagged = credits_with_missing(t.title_principals, t.title_basics, t.name_basics)
-    lost = flagged.where("missing is not null").select("tconst", "ordering", "nconst", "missing")
-    assert rows_of_spark(lost) == rows_of_spark(orphan_credits(t.title_principals, t.title_basics, t.name_basics))
+    credits = spark.createDataFrame(
+        [("tt1", "nm1"), ("tt1", "nm9"), ("tt9", "nm1"), ("tt9", "nm9"), (None, "nm1"), ("tt1", None)], "tconst string, nconst string"
+    )
+    titles, people = credits.limit(1).select("tconst"), credits.limit(1).select("nconst")
+    flagged = credits_with_missing(credits, titles, people).collect()
+    assert {(r.tconst, r.nconst): r.missing for r in flagged} == {
+        ("tt1", "nm1"): None, ("tt1", "nm9"): "person", ("tt9", "nm1"): "title", ("tt9", "nm9"): "both",
+        (None, "nm1"): "title", ("tt1", None): "person",
+    }
 
 
 def test_made_up_faults(spark):
