@@ -58,3 +58,23 @@ def test_partners_come_as_one_list_per_title(spark):
 def test_costar_names_of_busy_people(spark, sf001, monkeypatch):
     monkeypatch.setattr(profiles, "BUSY_CREDITS", 20)
     assert_same_rows(profiles.run_actor_friends(spark, sf001), profiles.ACTOR_FRIENDS_SQL, sf001)
+
+
+def test_both_sides_of_a_cast_in_one_table(spark):
+    large = spark.range(1200).selectExpr("'tt1' as tconst", "if(id % 3 = 0, null, id) as a", "if(id % 2 = 0, null, id) as b")
+    small = spark.createDataFrame([("tt2", 1, 1), ("tt2", 1, None), ("tt2", None, 2), (None, 1, 2), ("tt3", 1, None)], "tconst string, a long, b long")
+    credits = large.unionByName(small)
+    lists = partners_by_title(credits, None, "a", "b", credits, measure_casts(credits))
+    pairs = lists.select("tconst", "a", F.explode("partners").alias("b"))
+    plain = credits.select("tconst", "a").dropna().distinct().join(credits.select("tconst", "b").dropna(), "tconst")
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_credits_are_moved_once_by_person_and_once_by_title(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = profiles.run_actor_friends(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One join brings people to their credits; no other join needs the credits again.
+    assert plan.count("Join Inner") == 1
