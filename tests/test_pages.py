@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marquee.plans import page_jobs
+from marquee.plans.profiles import actor_pages
 from marquee.sources.pages import (
     PageTable,
     merge_built_pages,
@@ -162,3 +163,21 @@ def test_pages_still_to_be_built_are_built_once(spark):
     assert merged._jdf.queryExecution().optimizedPlan().toString().count("still to be built") == 1
     assert merged.columns == merge_pages(stored, fresh).columns
     assert sorted(map(str, merged.collect())) == sorted(map(str, merge_pages(stored, fresh).collect()))
+
+
+def test_diff_of_pages_with_unusual_names(spark):
+    # Names made up for the test, with characters that need care when names travel as text.
+    names = ['A "B" C', "back\\slash", "line\nbreak", "[x, y]", "", "Zoë 💡", "tab\there"]
+    people = spark.createDataFrame(
+        [(f"nm{i}", name, 1950, None, ["actor"]) for i, name in enumerate(names)],
+        "nconst string, primaryName string, birthYear smallint, deathYear smallint, primaryProfession array<string>",
+    )
+    credits = spark.createDataFrame([("tt1", f"nm{i}", "actor") for i in range(len(names))], "tconst string, nconst string, category string")
+    titles = spark.createDataFrame([("tt1", "T", 2000)], "tconst string, primaryTitle string, startYear smallint")
+    ratings = spark.createDataFrame([("tt1", Decimal("7.5"))], "tconst string, averageRating decimal(10,1)")
+    fresh = actor_pages(people, credits, titles, ratings, 2021)
+    friends = {r["nconst"]: r["friends"] for r in fresh.collect()}
+    assert friends == {f"nm{i}": sorted((n for n in names if n != name), key=str.encode) for i, name in enumerate(names)}
+    wanted = F.array_sort(F.array(*[F.lit(n) for n in names]))
+    stored = fresh.withColumn("friends", F.array_except(wanted, F.array("name")))
+    assert page_diff(stored, fresh).count() == 0
