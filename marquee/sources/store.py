@@ -185,6 +185,8 @@ class VersionedTable:
         writer = out.write.mode("errorifexists").format(fmt)
         if sort_by is not None:
             writer = writer.option(f"parquet.bloom.filter.enabled#{sort_by}", "true")
+            # Sized by the keys it holds; a filter of the fixed default size takes 1 MB in every file.
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.path}/{attempt}")

@@ -40,7 +40,7 @@ from marquee.plans.profiles import (
     rating_summary,
 )
 from marquee.session import checkpoint_dir
-from marquee.sources.pages import PageTable, merge_pages, with_stored_at
+from marquee.sources.pages import PageTable, merge_built_pages, merge_pages, with_stored_at
 from marquee.sources.store import VersionedTable
 from marquee.streaming.ratings import append_latest, latest_ratings
 from marquee.streaming.source import job_folder, persisted, run_until_caught_up, table_stream
@@ -105,10 +105,12 @@ class PageRefresh:
             ),
             self.generation.read(GENERATION),
         )
-        pages = self._cut(pages)
         stored = self.pages.read() if self.pages.exists() else t.page_store.select(*STORED_PAGE_COLUMNS)
-        self.pages.table.write(merge_pages(stored, with_stored_at(pages, stamp)), sort_by="nconst")
-        self.built.write(pages.select("nconst"))
+        # The pages are written once, with a mark on the built ones, whose ids are then read back.
+        merged = merge_built_pages(stored, with_stored_at(pages, stamp), mark="built")
+        self.pages.table.write(merged, sort_by="nconst")
+        marked = T.StructType([*BUILT.fields, T.StructField("built", T.BooleanType())])
+        self.built.write(self.pages.table.read(marked).where("built").select("nconst"))
 
     def incremental(self, observed: DataFrame, stamp: Column) -> None:
         """Rebuild what the titles in ``observed`` (a table with tconst) can change."""

@@ -51,3 +51,12 @@ def test_upsert_by_key_is_idempotent(spark, scratch):
     once = sorted(map(tuple, table.read(schema).collect()))
     upsert_by_key(table, rows, ["k"], schema)
     assert once == sorted(map(tuple, table.read(schema).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_key_filter_fits_a_small_file(spark, scratch):
+    import glob
+
+    table = VersionedTable(spark, f"{scratch}/small-filter")
+    version = table.write(spark.range(50).selectExpr("concat('nm', id) as nconst").coalesce(1), sort_by="nconst")
+    files = glob.glob(f"{table.version_path(version)}/*.parquet")
+    assert len(files) == 1 and os.path.getsize(files[0]) < 200_000

@@ -282,3 +282,16 @@ def test_page_refresh_stopped_between_its_writes(spark, scratch, sf001, monkeypa
     whole = SF.stream_page_refresh(table_stream(spark, folder, "rating_feed"), tables, f"{out}-whole", REPORT_YEAR).read()
     rows = lambda df: Counter(tuple(normalize(v) for v in r) for r in df.select(*PAGE_COLUMNS).collect())
     assert rows(pages) == rows(whole)
+
+
+def test_first_refresh_writes_whole_pages_once(spark, scratch, sf0001, monkeypatch):
+    cut, seen = SF.PageRefresh._cut, []
+    monkeypatch.setattr(SF.PageRefresh, "_cut", lambda self, df: seen.append(df.columns) or cut(self, df))
+    tables, out = Tables(spark, sf0001), f"{scratch}/refresh-once"
+    pages = SF.stream_page_refresh(table_stream(spark, sf0001, "rating_feed"), tables, out, 2021)
+    assert seen and not any("friends" in columns for columns in seen)
+    ratings = merge_rating_feed(tables.title_ratings, SR.latest_ratings(spark, out))
+    fresh = actor_pages(tables.name_basics, tables.title_principals, tables.title_basics, ratings, 2021)
+    ids = lambda df: sorted(r["nconst"] for r in df.select("nconst").collect())
+    assert ids(VersionedTable(spark, f"{out}/built").read()) == ids(fresh)
+    assert ids(pages.read()) == sorted({*ids(fresh), *ids(tables.page_store)})
